@@ -19,14 +19,12 @@ back to the rows on their unique key.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from keyshift.session import checkpoint_dir, shuffle_partitions
+from keyshift.session import materialize, shuffle_partitions
 
 OrderKey = str | Column
 
@@ -48,9 +46,7 @@ def positions(
     ``order_by`` must be a total order (end it with a unique key); rows must be
     unique on ``key``.  The result does not depend on partitioning.
     """
-    spark = df.sparkSession
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/keyshift-positions/{uuid.uuid4().hex}"
-    n = num_partitions or shuffle_partitions(spark)
+    n = num_partitions or shuffle_partitions(df.sparkSession)
     key = list(key)
     order_cols = [k for k in order_by if isinstance(k, str)]
     narrow_cols = list(dict.fromkeys(key + order_cols))
@@ -65,12 +61,7 @@ def positions(
             F.monotonically_increasing_id().alias("_mono"),
         )
     )
-    numbered.write.parquet(folder)
-    schema = T.StructType(
-        [df.schema[k] for k in key]
-        + [T.StructField("_part", T.IntegerType(), False), T.StructField("_mono", T.LongType(), False)]
-    )
-    ranged = spark.read.schema(schema).parquet(folder)
+    ranged = materialize(numbered, "positions")
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded table, safe to order globally and broadcast.

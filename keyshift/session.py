@@ -43,3 +43,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    This cuts the lineage of iterative plans (each round of a graph walk
+    builds on the last) and pins non-deterministic results, at the cost of
+    one write.  A lost executor then recomputes from the written files, not
+    from the start of the iteration.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/keyshift-{label}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
