@@ -378,3 +378,171 @@ WITH {CONTRACT_SCOPE}
 SELECT res_id, list({{'name': name, 'path': store_fname}} ORDER BY id) AS attachments
 FROM scope GROUP BY res_id
 """
+
+# ------------------------------------------------------------------ whole runs and audits
+
+_LOADED_COUNTS = f"""
+jobs AS ({MIGRATE_JOBS_SQL}), deps AS ({MIGRATE_DEPARTMENTS_SQL}), emps AS ({MIGRATE_EMPLOYEES_SQL}),
+contacts AS ({MIGRATE_EMERGENCY_CONTACTS_SQL}), refs AS ({MIGRATE_EMPLOYEE_REFERENCES_SQL}),
+docs AS ({MIGRATE_EMPLOYEE_DOCUMENTS_SQL}), cons AS ({MIGRATE_CONTRACTS_SQL}),
+atts AS ({MIGRATE_CONTRACT_ATTACHMENTS_SQL})"""
+
+FULL_HR_MIGRATION_SQL = f"""
+WITH {_LOADED_COUNTS}
+SELECT 'res_company' AS target_table, 1::BIGINT AS rows
+UNION ALL SELECT 'res_partner', 1
+UNION ALL SELECT 'hr_job', count(*) FROM jobs
+UNION ALL SELECT 'hr_department', 2 + count(*) FROM deps
+UNION ALL SELECT 'hr_employee', 1 + count(*) FROM emps
+UNION ALL SELECT 'emergency_contact', count(*) FROM contacts
+UNION ALL SELECT 'employee_reference', count(*) FROM refs
+UNION ALL SELECT 'employee_document', count(*) FROM docs
+UNION ALL SELECT 'hr_contract', count(*) FROM cons
+UNION ALL SELECT 'ir_attachment', count(*) FROM atts
+"""
+
+RERUN_STAGE_IDEMPOTENT_SQL = f"""
+WITH {_LOADED_COUNTS}
+SELECT 'res_company' AS target_table, 1::BIGINT AS rows, NULL::BIGINT AS distinct_old_ids
+UNION ALL SELECT 'res_partner', 1, NULL
+UNION ALL SELECT 'hr_job', count(*), count(DISTINCT old_id) FROM jobs
+UNION ALL SELECT 'hr_department', 2 + count(*), count(DISTINCT old_id) FROM deps
+UNION ALL SELECT 'hr_employee', 1 + count(*), count(DISTINCT old_id) FROM emps
+UNION ALL SELECT 'emergency_contact', count(*), NULL FROM contacts
+UNION ALL SELECT 'employee_reference', count(*), NULL FROM refs
+UNION ALL SELECT 'employee_document', count(*), NULL FROM docs
+UNION ALL SELECT 'hr_contract', count(*), count(DISTINCT old_id) FROM cons
+UNION ALL SELECT 'ir_attachment', count(*), NULL FROM atts
+"""
+
+MIGRATE_ORG_SETUP_SQL = f"""
+WITH jobs AS ({MIGRATE_JOBS_SQL}), deps AS ({MIGRATE_DEPARTMENTS_SQL})
+SELECT 'res_company' AS target_table, 1::BIGINT AS rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM res_company) WHERE id = 1) AS changed
+UNION ALL SELECT 'res_partner', 1, 1
+UNION ALL SELECT 'hr_job', count(*), count(*) FROM jobs
+UNION ALL SELECT 'hr_department', 2 + count(*), count(*) FROM deps
+"""
+
+MIGRATE_EMPLOYEE_CHILDREN_SQL = f"""
+WITH {EMP_MAP},
+c AS (SELECT DISTINCT * FROM emergency_contacts), r AS (SELECT DISTINCT * FROM employee_references)
+SELECT 'emergency_contact' AS target_table,
+  count(*) FILTER (WHERE c.name IS NOT NULL AND m.new_id IS NOT NULL) AS loaded,
+  count(*) FILTER (WHERE c.name IS NOT NULL AND m.new_id IS NULL) AS dropped,
+  count(*) FILTER (WHERE c.name IS NULL) AS unnamed
+FROM c LEFT JOIN emp_map m ON m.old_id = c.contacts
+UNION ALL
+SELECT 'employee_reference',
+  count(*) FILTER (WHERE r.name IS NOT NULL AND m.new_id IS NOT NULL),
+  count(*) FILTER (WHERE r.name IS NOT NULL AND m.new_id IS NULL),
+  count(*) FILTER (WHERE r.name IS NULL)
+FROM r LEFT JOIN emp_map m ON m.old_id = r.empl_id
+"""
+
+REJECT_REPORT_SQL = f"""
+WITH {EMP_MAP}, {CON_MAP}, {PHOTO_ATTACHMENTS}, {DOCUMENT_PAIRS}, {CONTRACT_SCOPE}
+SELECT 'migrate_employee_photos' AS stage, 'ir_attachment' AS source_table,
+  p.attachment_id AS source_id, 'missing_file' AS reason
+FROM emp_map m JOIN photo p ON p.res_id = m.old_id
+LEFT JOIN filestore f ON f.store_fname = p.store_fname WHERE f.store_fname IS NULL
+UNION ALL
+SELECT 'migrate_employee_documents', 'ir_attachment', p.attachment_id, 'missing_file'
+FROM pairs p JOIN emp_map m ON m.old_id = p.emp_id
+LEFT JOIN filestore f ON f.store_fname = p.store_fname
+WHERE p.company_id = 1 AND f.store_fname IS NULL
+UNION ALL
+SELECT 'migrate_contract_attachments', 'ir_attachment', s.id,
+  CASE WHEN f.store_fname IS NULL THEN 'missing_file' ELSE 'no_contract' END
+FROM scope s LEFT JOIN filestore f ON f.store_fname = s.store_fname
+LEFT JOIN con_map cm ON cm.old_id = s.res_id
+WHERE f.store_fname IS NULL OR cm.new_id IS NULL
+UNION ALL
+SELECT 'migrate_company', 'res_company', 1, 'write_failed'
+WHERE NOT EXISTS (SELECT 1 FROM res_company WHERE id = 1)
+"""
+
+
+def _dangling_sql(table: str, column: str, ref: str, key: str, name: str, where: str = "") -> str:
+    cond = f" AND {where}" if where else ""
+    return (
+        f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS non_null, "
+        f"count(*) FILTER (WHERE r.{key} IS NULL) AS dangling "
+        f"FROM (SELECT DISTINCT * FROM {table}) t "
+        f"LEFT JOIN (SELECT DISTINCT {key} FROM {ref}) r ON r.{key} = t.{column} "
+        f"WHERE t.{column} IS NOT NULL{cond}"
+    )
+
+
+VALIDATE_SOURCE_REFERENCES_SQL = "\nUNION ALL\n".join(
+    [
+        _dangling_sql(t, c, rt, rk, c)
+        for t, c, rt, rk in (
+            ("hr_employee", "department_id", "hr_department", "id"),
+            ("hr_employee", "job_id", "hr_job", "id"),
+            ("hr_employee", "parent_id", "hr_employee", "id"),
+            ("hr_employee", "coach_id", "hr_employee", "id"),
+            ("hr_employee", "address_id", "res_partner", "id"),
+            ("hr_department", "parent_id", "hr_department", "id"),
+            ("hr_department", "manager_id", "hr_employee", "id"),
+            ("hr_contract", "employee_id", "hr_employee", "id"),
+            ("hr_contract", "department_id", "hr_department", "id"),
+            ("hr_contract", "job_id", "hr_job", "id"),
+            ("emergency_contacts", "contacts", "hr_employee", "id"),
+            ("employee_references", "empl_id", "hr_employee", "id"),
+            ("employee_document", "emp_id", "hr_employee", "id"),
+            ("ir_attachment", "store_fname", "filestore", "store_fname"),
+        )
+    ]
+    + [
+        _dangling_sql("ir_attachment", "res_id", ref, "id", f"res_id:{model}", f"t.res_model = '{model}'")
+        for model, ref in (
+            ("hr.employee", "hr_employee"),
+            ("employee.document", "employee_document"),
+            ("hr.contract", "hr_contract"),
+            ("res.partner", "res_partner"),
+        )
+    ]
+)
+
+KEPT_OLD_ID_AUDIT_SQL = f"""
+WITH {DEP_MAP}, {JOB_MAP},
+e AS (SELECT * FROM (SELECT DISTINCT * FROM hr_employee) WHERE id > 1 AND company_id = 1),
+dep_ids AS (SELECT 1::BIGINT AS id UNION ALL SELECT 2 UNION ALL SELECT new_id FROM dep_map)
+SELECT e.id AS old_id, 'department_id' AS column_name, e.department_id AS kept_value,
+  e.department_id IN (SELECT id FROM dep_ids) AS collides
+FROM e LEFT JOIN dep_map d ON d.old_id = e.department_id
+WHERE e.department_id <> 0 AND d.new_id IS NULL
+UNION ALL
+SELECT e.id, 'job_id', e.job_id, e.job_id IN (SELECT new_id FROM job_map)
+FROM e LEFT JOIN job_map j ON j.old_id = e.job_id
+WHERE e.job_id <> 0 AND j.new_id IS NULL
+"""
+
+MISSING_FILE_REPORT_SQL = f"""
+SELECT a.id, a.res_model,
+  CASE WHEN a.store_fname IS NULL THEN 'no_name'
+       WHEN a.store_fname LIKE '/%' OR regexp_matches(a.store_fname, '(^|/)\\.\\.(/|$)') THEN 'outside_root'
+       WHEN f.store_fname IS NULL THEN 'missing'
+       WHEN octet_length(f.content) = 0 THEN 'empty' END AS problem
+FROM {ATTACHMENTS} a LEFT JOIN filestore f ON f.store_fname = a.store_fname
+WHERE a.store_fname IS NULL OR f.store_fname IS NULL OR octet_length(f.content) = 0
+  OR a.store_fname LIKE '/%' OR regexp_matches(a.store_fname, '(^|/)\\.\\.(/|$)')
+"""
+
+ATTACHMENT_FILE_USAGE_SQL = f"""
+SELECT a.store_fname, count(*) AS attachments,
+  count(DISTINCT CASE WHEN a.res_model IS NOT NULL AND a.res_id IS NOT NULL
+                      THEN a.res_model || '#' || CAST(a.res_id AS VARCHAR) END) AS owners,
+  CAST(any_value(octet_length(f.content)) AS BIGINT) AS bytes
+FROM {ATTACHMENTS} a LEFT JOIN filestore f ON f.store_fname = a.store_fname
+WHERE a.store_fname IS NOT NULL GROUP BY a.store_fname
+"""
+
+TRANSFER_VOLUME_BY_MODEL_SQL = f"""
+SELECT a.res_model, count(*) AS attachments, count(f.store_fname) AS readable,
+  CAST(coalesce(sum(octet_length(f.content)), 0) AS BIGINT) AS total_bytes,
+  CAST(coalesce(sum(4 * ceil(octet_length(f.content) / 3)), 0) AS BIGINT) AS base64_chars
+FROM {ATTACHMENTS} a LEFT JOIN filestore f ON f.store_fname = a.store_fname
+GROUP BY a.res_model
+"""

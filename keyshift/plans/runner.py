@@ -118,10 +118,15 @@ class MigrationRun:
     # ---------------------------------------------------------------- running
 
     def run_stage(self, name: str) -> st.StageResult:
-        """Run one stage on the current target and make its snapshots current."""
+        """Run one stage on the current target and make its snapshots current.
+
+        An appending stage starts from its table's seed rows, replacing what
+        an earlier run of it created; a resumed load keeps the rows loaded
+        before it stopped.
+        """
         target = self.tables()
         appended = st.APPENDS.get(name)
-        if appended is not None:
+        if appended is not None and not (self.cfg.resume and name in st.RESUMABLE):
             seeds = SEED_IDS.get(appended, ())
             target[appended] = target[appended].filter(F.col("id").isin(*seeds)) if seeds else (
                 target[appended].limit(0)

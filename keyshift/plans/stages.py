@@ -73,7 +73,9 @@ class MigrationConfig:
     ``failures`` lets a caller mark source rows that the target would refuse:
     a stage name mapped to a Column giving an error text (NULL for good rows),
     evaluated on that stage's selected source rows.  ``company_write_fails``
-    marks the company update as failing.
+    marks the company update as failing.  With ``resume`` the employee and
+    contract loads append only rows whose old id is not yet in the target,
+    continuing the ids, as after a load that stopped at a failing row.
     """
 
     company_id: int = 1
@@ -90,6 +92,7 @@ class MigrationConfig:
     contract_model: str = "hr.contract"
     failures: dict[str, Column] = field(default_factory=dict)
     company_write_fails: bool = False
+    resume: bool = False
 
 
 @dataclass
@@ -283,14 +286,39 @@ def employee_rows(sel: DataFrame, source_types: dict, cfg: MigrationConfig) -> D
     return sel.select(*cols)
 
 
+EMPLOYEE_ORDER = ["_order_parent", "old_id"]
+
+
+def employee_load_rows(source, target, cfg: MigrationConfig, fail: Column | None = None) -> DataFrame:
+    """Selected employees as target rows with department and job translated, before ids.
+
+    ``_kept_department`` and ``_kept_job`` flag values that had no new id and
+    kept the old one; ``_order_parent`` carries the source manager for the
+    load order.
+    """
+    sel = employee_selection(source, cfg)
+    types = {f.name: f.dataType for f in sel.schema.fields}
+    rows = employee_rows(sel if fail is None else sel.withColumn("_error", fail), types, cfg)
+    mapped = remap(rows, "_src_department", department_map(target), "keep",
+                   out_col="department_id", zero_is_null=True, miss_col="_kept_department")
+    return remap(mapped, "_src_job", job_map(target), "keep",
+                 out_col="job_id", zero_is_null=True, miss_col="_kept_job")
+
+
+def _not_loaded(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Rows whose old id is not yet in the target table (for resuming a stopped load)."""
+    loaded = table.filter(F.col("old_id").isNotNull()).select(F.col("old_id").alias("_loaded"))
+    return rows.join(loaded, rows["old_id"] == loaded["_loaded"], "left_anti")
+
+
 def migrate_employees(source, target, cfg: MigrationConfig) -> StageResult:
     stage = "migrate_employees"
     sel = employee_selection(source, cfg)
-    types = {f.name: f.dataType for f in sel.schema.fields}
     fail = cfg.failures.get(stage)
-    rows = employee_rows(sel if fail is None else sel.withColumn("_error", fail), types, cfg)
-    start = highest_id(target["hr_employee"])
-    numbered = assign_ids(rows, ["_order_parent", "old_id"], ["old_id"], start=start,
+    rows = employee_load_rows(source, target, cfg, fail)
+    if cfg.resume:
+        rows = _not_loaded(rows, target["hr_employee"])
+    numbered = assign_ids(rows, EMPLOYEE_ORDER, ["old_id"], start=highest_id(target["hr_employee"]),
                           keep_position="_position")
     stopped = None
     rejects = None
@@ -300,16 +328,12 @@ def migrate_employees(source, target, cfg: MigrationConfig) -> StageResult:
         if stopped is not None:
             bad = first_bad.filter(F.col("_position") == F.lit(stopped))
             rejects = reject_rows(bad, stage, "hr_employee", F.col("old_id"), F.col("_error"))
-    mapped = remap(numbered, "_src_department", department_map(target), "keep",
-                   out_col="department_id", zero_is_null=True, miss_col="_kept_department")
-    mapped = remap(mapped, "_src_job", job_map(target), "keep",
-                   out_col="job_id", zero_is_null=True, miss_col="_kept_job")
-    out = _typed(mapped, "hr_employee", EMPLOYEE_COLUMNS)
+    out = _typed(numbered, "hr_employee", EMPLOYEE_COLUMNS)
     parts = [
         outcome(sel, stage, "selected"),
         outcome(numbered, stage, "loaded"),
-        outcome(mapped.filter("_kept_department"), stage, "kept_old_department"),
-        outcome(mapped.filter("_kept_job"), stage, "kept_old_job"),
+        outcome(numbered.filter("_kept_department"), stage, "kept_old_department"),
+        outcome(numbered.filter("_kept_job"), stage, "kept_old_job"),
     ]
     if rejects is not None:
         parts.append(outcome(rejects, stage, "rejected"))
@@ -320,8 +344,8 @@ def migrate_employees(source, target, cfg: MigrationConfig) -> StageResult:
         outcomes(*parts),
         rejects,
         stopped_at=stopped,
-        extra={"kept": mapped.select("old_id", "_src_department", "_src_job",
-                                     "_kept_department", "_kept_job")},
+        extra={"kept": numbered.select("old_id", "_src_department", "_src_job",
+                                       "_kept_department", "_kept_job")},
     )
 
 
@@ -483,15 +507,27 @@ def contract_rows(sel: DataFrame) -> DataFrame:
     return sel.withColumns(conv)
 
 
-def migrate_contracts(source, target, cfg: MigrationConfig) -> StageResult:
-    stage = "migrate_contracts"
+def contract_load_rows(source, target, cfg: MigrationConfig, fail: Column | None = None) -> DataFrame:
+    """Company contracts of migrated employees as target rows, keys translated, before ids."""
     sel = filter_company(source["hr_contract"], cfg.company_id)
-    fail = cfg.failures.get(stage)
     rows = sel if fail is None else sel.withColumn("_error", fail)
     rows = contract_rows(rows.withColumnRenamed("id", "old_id"))
     matched = remap(rows, "employee_id", employee_map(target), "drop")
-    start = highest_id(target["hr_contract"])
-    numbered = assign_ids(matched, ["old_id"], ["old_id"], start=start, keep_position="_position")
+    mapped = remap(matched, "department_id", department_map(target), "null")
+    mapped = remap(mapped, "job_id", job_map(target), "null")
+    return mapped.withColumn("contract_approver", F.lit(cfg.approver_id).cast("long"))
+
+
+def migrate_contracts(source, target, cfg: MigrationConfig) -> StageResult:
+    stage = "migrate_contracts"
+    sel = filter_company(source["hr_contract"], cfg.company_id)
+    fail = cfg.failures.get(stage)
+    rows = contract_load_rows(source, target, cfg, fail)
+    dropped = sel.join(rows.select(F.col("old_id").alias("id")), "id", "left_anti")
+    if cfg.resume:
+        rows = _not_loaded(rows, target["hr_contract"])
+    numbered = assign_ids(rows, ["old_id"], ["old_id"], start=highest_id(target["hr_contract"]),
+                          keep_position="_position")
     stopped = None
     rejects = None
     if fail is not None:
@@ -500,13 +536,7 @@ def migrate_contracts(source, target, cfg: MigrationConfig) -> StageResult:
         if stopped is not None:
             rejects = reject_rows(bad_rows.filter(F.col("_position") == F.lit(stopped)), stage,
                                   "hr_contract", F.col("old_id"), F.col("_error"))
-    mapped = remap(numbered, "department_id", department_map(target), "null")
-    mapped = remap(mapped, "job_id", job_map(target), "null")
-    out = _typed(
-        mapped.withColumn("contract_approver", F.lit(cfg.approver_id).cast("long")),
-        "hr_contract", CONTRACT_COLUMNS,
-    )
-    dropped = sel.join(matched.select(F.col("old_id").alias("id")), "id", "left_anti")
+    out = _typed(numbered, "hr_contract", CONTRACT_COLUMNS)
     parts = [outcome(sel, stage, "selected"), outcome(out, stage, "loaded"),
              outcome(dropped, stage, "dropped")]
     if rejects is not None:
@@ -583,6 +613,8 @@ STAGES = {
 }
 STAGE_ORDER: tuple[str, ...] = tuple(STAGES)
 
+RESUMABLE = ("migrate_employees", "migrate_contracts")
+
 # The one target table each appending stage creates rows in.
 APPENDS: dict[str, str] = {
     "migrate_jobs": "hr_job",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from keyshift.plans import exports, jobs, operator_jobs
+from keyshift.plans import audits, exports, jobs, operator_jobs, runner
 from keyshift.plans import reference_sql as R
 from tests.oracle import assert_matches
 
@@ -63,3 +63,24 @@ def test_job_matches_reference_sql(spark, request, data, job, sql, json_cols):
     folder = request.getfixturevalue(data)
     n = assert_matches(job(spark, folder), sql, folder, json_cols)
     assert n >= 0
+
+
+RUN_CASES = [
+    (runner.full_hr_migration, R.FULL_HR_MIGRATION_SQL, ()),
+    (runner.reject_report, R.REJECT_REPORT_SQL, ()),
+    (runner.rerun_stage_idempotent, R.RERUN_STAGE_IDEMPOTENT_SQL, ()),
+    (runner.migrate_org_setup, R.MIGRATE_ORG_SETUP_SQL, ()),
+    (runner.migrate_employee_children, R.MIGRATE_EMPLOYEE_CHILDREN_SQL, ()),
+    (audits.validate_source_references, R.VALIDATE_SOURCE_REFERENCES_SQL, ()),
+    (audits.kept_old_id_audit, R.KEPT_OLD_ID_AUDIT_SQL, ()),
+    (audits.missing_file_report, R.MISSING_FILE_REPORT_SQL, ()),
+    (audits.attachment_file_usage, R.ATTACHMENT_FILE_USAGE_SQL, ()),
+    (audits.transfer_volume_by_model, R.TRANSFER_VOLUME_BY_MODEL_SQL, ()),
+]
+
+
+@pytest.mark.parametrize("job,sql,json_cols", RUN_CASES, ids=[c[0].__name__ for c in RUN_CASES])
+@pytest.mark.parametrize("data", ["sf01", "odd"])
+def test_run_matches_reference_sql(spark, request, data, job, sql, json_cols):
+    folder = request.getfixturevalue(data)
+    assert_matches(job(spark, folder), sql, folder, json_cols)
