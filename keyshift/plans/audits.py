@@ -263,3 +263,24 @@ def target_validation_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     return refused(emp, "migrate_employees", _emp_problems(emp)).unionByName(
         refused(con, "migrate_contracts", con_rules)
     )
+
+
+def duplicate_identification_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Identification numbers held by more than one employee (re-hired people).
+
+    A target that keeps identification numbers unique would refuse the
+    second employee; the report lists each shared number with how many
+    employees hold it and the lowest and highest of their ids.  Numbers are
+    compared exactly, as stored.  The count per number is a partial
+    aggregation, so a number shared by many rows is pre-counted on every
+    partition.
+    """
+    emps = load_source(spark, source_dir, ["hr_employee"])["hr_employee"]
+    return (
+        emps.filter(F.col("identification_id").isNotNull())
+        .groupBy("identification_id")
+        .agg(F.count(F.lit(1)).alias("employees"), F.min("id").alias("first_id"),
+             F.max("id").alias("last_id"))
+        .filter(F.col("employees") > 1)
+        .select("identification_id", F.col("employees").cast("long"), "first_id", "last_id")
+    )

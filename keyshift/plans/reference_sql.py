@@ -546,3 +546,9 @@ SELECT a.res_model, count(*) AS attachments, count(f.store_fname) AS readable,
 FROM {ATTACHMENTS} a LEFT JOIN filestore f ON f.store_fname = a.store_fname
 GROUP BY a.res_model
 """
+
+DUPLICATE_IDENTIFICATION_REPORT_SQL = """
+SELECT identification_id, count(*) AS employees, min(id) AS first_id, max(id) AS last_id
+FROM (SELECT DISTINCT * FROM hr_employee) WHERE identification_id IS NOT NULL
+GROUP BY identification_id HAVING count(*) > 1
+"""

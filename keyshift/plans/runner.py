@@ -6,9 +6,11 @@ Parquet snapshots under ``target_root``:
 * every table a stage writes becomes a new snapshot folder
   ``<table>/v<seq>``, and the next stage reads it back, so each stage's plan
   starts from materialized data rather than from the whole lineage;
-* each stage's reported rows go to ``_rejects/<stage>/v<seq>`` and its
-  outcome counts to ``_report/<stage>/v<seq>``;
-* a small manifest ``_manifest`` records the current snapshot of every table;
+* each stage's reported rows go to ``_rejects/<stage>/v<seq>``; the outcome
+  counts of the latest run of every stage go to ``_report/v<seq>`` once the
+  run ends;
+* a small manifest ``_manifest`` records the current snapshot of every table,
+  the reject tables and the report;
 * a failing stage raises before anything of it becomes current, leaving every
   earlier snapshot intact;
 * rerunning an appending stage replaces the rows it created before (the
@@ -78,15 +80,13 @@ class MigrationRun:
         self.root = (target_root or default_target_root(spark)).rstrip("/")
         self.cfg = cfg or st.MigrationConfig()
         self.seq = 0
+        self.seeds = fresh_target(spark)
         self.current: dict[str, str] = {}
         self.rejects_at: dict[str, str] = {}
-        self.report_at: dict[str, str] = {}
+        self.outcome_plans: dict[str, object] = {}
+        self.report_at: str | None = None
         self.stopped_at: dict[str, int] = {}
         self.history: list[str] = []
-        seeds = fresh_target(spark)
-        for t in TARGET_TABLES:
-            self.current[t] = self._write(seeds[t], t)
-        self._write_manifest()
 
     # ---------------------------------------------------------------- storage
 
@@ -99,17 +99,10 @@ class MigrationRun:
         df.write.parquet(path)
         return path
 
-    def _write_manifest(self) -> None:
-        rows = [(t, p) for t, p in sorted(self.current.items())]
-        (
-            self.spark.createDataFrame(rows, "table string, path string")
-            .coalesce(1)
-            .write.mode("overwrite")
-            .json(f"{self.root}/_manifest")
-        )
-
     def table(self, name: str) -> DataFrame:
-        """The current snapshot of one target table."""
+        """The current snapshot of one target table (its seed rows until a stage writes it)."""
+        if name not in self.current:
+            return self.seeds[name]
         return self.spark.read.schema(TARGET_SCHEMAS[name]).parquet(self.current[name])
 
     def tables(self) -> dict[str, DataFrame]:
@@ -133,24 +126,44 @@ class MigrationRun:
             )
         result = st.STAGES[name](self.source, target, self.cfg)
         written = {t: self._write(df, t) for t, df in result.tables.items()}
-        rej = result.rejects if result.rejects is not None else self.spark.createDataFrame([], REJECT_SCHEMA)
-        rej_path = f"{self.root}/_rejects/{name}/v{self._next():06d}"
-        rej.write.parquet(rej_path)
-        rep_path = f"{self.root}/_report/{name}/v{self._next():06d}"
-        result.outcomes().write.parquet(rep_path)
+        self.rejects_at.pop(name, None)
+        if result.rejects is not None:
+            rej_path = f"{self.root}/_rejects/{name}/v{self._next():06d}"
+            result.rejects.write.parquet(rej_path)
+            self.rejects_at[name] = rej_path
         self.current.update(written)
-        self.rejects_at[name] = rej_path
-        self.report_at[name] = rep_path
+        self.outcome_plans[name] = result.outcomes
+        self.report_at = None
         if result.stopped_at is not None:
             self.stopped_at[name] = result.stopped_at
         self.history.append(name)
-        self._write_manifest()
         return result
 
+    def finish(self) -> MigrationRun:
+        """Write the outcome report, snapshots of untouched tables and the manifest."""
+        for t in TARGET_TABLES:
+            if t not in self.current:
+                self.current[t] = self._write(self.seeds[t], t)
+        plans = [self.outcome_plans[s]() for s in st.STAGE_ORDER if s in self.outcome_plans]
+        path = f"{self.root}/_report/v{self._next():06d}"
+        (reduce(DataFrame.unionByName, plans) if plans else self.spark.createDataFrame([], REPORT_SCHEMA)
+         ).write.parquet(path)
+        self.report_at = path
+        rows = [(t, p) for t, p in sorted(self.current.items())]
+        rows += [(f"_rejects/{s}", p) for s, p in sorted(self.rejects_at.items())]
+        rows.append(("_report", path))
+        (
+            self.spark.createDataFrame(rows, "table string, path string")
+            .coalesce(1)
+            .write.mode("overwrite")
+            .json(f"{self.root}/_manifest")
+        )
+        return self
+
     def run(self, stages: Iterable[str] = st.STAGE_ORDER) -> MigrationRun:
         for name in stages:
             self.run_stage(name)
-        return self
+        return self.finish()
 
     def rerun(self, stages: Iterable[str]) -> MigrationRun:
         """Run ``stages`` again, then every stage that reads their results, in order."""
@@ -176,10 +189,9 @@ class MigrationRun:
 
     def report(self) -> DataFrame:
         """Outcome counts of the latest run of every stage, zero counts omitted."""
-        paths = [self.report_at[s] for s in st.STAGE_ORDER if s in self.report_at]
-        if not paths:
-            return self.spark.createDataFrame([], REPORT_SCHEMA)
-        return self.spark.read.schema(REPORT_SCHEMA).parquet(*paths).filter(F.col("rows") > 0)
+        if self.report_at is None:
+            self.finish()
+        return self.spark.read.schema(REPORT_SCHEMA).parquet(self.report_at).filter(F.col("rows") > 0)
 
     def rejects(self) -> DataFrame:
         """Every row reported instead of loaded: stage, source table, source key, reason."""

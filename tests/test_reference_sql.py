@@ -76,6 +76,7 @@ RUN_CASES = [
     (audits.missing_file_report, R.MISSING_FILE_REPORT_SQL, ()),
     (audits.attachment_file_usage, R.ATTACHMENT_FILE_USAGE_SQL, ()),
     (audits.transfer_volume_by_model, R.TRANSFER_VOLUME_BY_MODEL_SQL, ()),
+    (audits.duplicate_identification_report, R.DUPLICATE_IDENTIFICATION_REPORT_SQL, ()),
 ]
 
 
