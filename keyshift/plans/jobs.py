@@ -4,7 +4,8 @@ Each job takes a SparkSession and the folder holding the source tables as
 Parquet (``<folder>/<table>.parquet``), runs against a fresh in-memory target
 and returns its result as a DataFrame.  Stages that a job depends on run
 first, as they would in a full migration; nothing is written to storage
-except the checkpoints that pin new ids (see ``keyshift.operators.load``).
+except the tables of the prerequisite stages and the narrow tables that pin
+new ids, both under the checkpoint folder.
 For a migration that writes snapshots, see ``keyshift.plans.runner``.
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyshift.plans import stages as st
 from keyshift.plans.target import fresh_target
+from keyshift.session import materialize
 from keyshift.sources.tables import load_source
 
 # Stages each stage needs to have run before it, in order.
@@ -42,14 +44,19 @@ def prepare(
     stages: tuple[str, ...],
     cfg: st.MigrationConfig | None = None,
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame], dict[str, st.StageResult]]:
-    """Source tables, and the target after running ``stages`` in order on a fresh one."""
+    """Source tables, and the target after running ``stages`` in order on a fresh one.
+
+    Each stage's tables are written to the checkpoint folder and read back,
+    so a later stage reads them as data instead of recomputing every earlier
+    stage's plan wherever it looks up an id.
+    """
     cfg = cfg or st.MigrationConfig()
     source = load_source(spark, source_dir)
     target = fresh_target(spark)
     results: dict[str, st.StageResult] = {}
     for name in stages:
         res = st.STAGES[name](source, target, cfg)
-        target = {**target, **res.tables}
+        target = {**target, **{t: materialize(df, "target") for t, df in res.tables.items()}}
         results[name] = res
     return source, target, results
 
