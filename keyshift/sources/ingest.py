@@ -47,11 +47,17 @@ def check_table(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame, DataF
             cast = F.try_cast(src, f.dataType) if hasattr(F, "try_cast") else src.try_cast(f.dataType)
             typed.append(cast.alias(f.name))
             misfit = misfit | (src.isNotNull() & cast.isNull())
+    # A key that is NULL as delivered is a missing key; one that only fails
+    # its cast is a type mismatch.
     reason = (
-        F.when(F.col(key).isNull(), F.lit("null_key"))
+        F.when(F.col("_raw_key_null"), F.lit("null_key"))
         .when(F.col("_misfit"), F.lit("type_mismatch"))
     )
-    rows = raw.select(*typed, misfit.alias("_misfit")).withColumn("_reason", reason).drop("_misfit")
+    rows = (
+        raw.select(*typed, misfit.alias("_misfit"), raw[key].isNull().alias("_raw_key_null"))
+        .withColumn("_reason", reason)
+        .drop("_misfit", "_raw_key_null")
+    )
     good = rows.filter(F.col("_reason").isNull()).drop("_reason")
     bad = rows.filter(F.col("_reason").isNotNull())
 
