@@ -115,6 +115,28 @@ def outcome(df: DataFrame, stage: str, name: str) -> Callable[[], DataFrame]:
     )
 
 
+def counted(df: DataFrame, stage: str, conditions: dict[str, Column | None]) -> Callable[[], DataFrame]:
+    """A builder of outcome rows counted in one pass over ``df``.
+
+    ``conditions`` maps an outcome name to the condition its rows meet
+    (None: every row), so a stage's classified rows are read once however
+    many outcomes they feed.
+    """
+    def build() -> DataFrame:
+        names = list(conditions)
+        aggs = [
+            F.count(F.lit(1) if c is None else F.when(c, F.lit(1))).alias(f"_n{i}")
+            for i, c in enumerate(conditions.values())
+        ]
+        pairs = ", ".join(f"'{n}', _n{i}" for i, n in enumerate(names))
+        return df.agg(*aggs).select(
+            F.lit(stage).alias("stage"),
+            F.expr(f"stack({len(names)}, {pairs}) AS (outcome, rows)"),
+        ).select("stage", "outcome", F.col("rows").cast("long"))
+
+    return build
+
+
 def outcomes(*parts: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
     """A builder of the union of outcome rows; plans are only built when asked for."""
     return lambda: reduce(DataFrame.unionByName, [p() for p in parts])
@@ -331,9 +353,8 @@ def migrate_employees(source, target, cfg: MigrationConfig) -> StageResult:
     out = _typed(numbered, "hr_employee", EMPLOYEE_COLUMNS)
     parts = [
         outcome(sel, stage, "selected"),
-        outcome(numbered, stage, "loaded"),
-        outcome(numbered.filter("_kept_department"), stage, "kept_old_department"),
-        outcome(numbered.filter("_kept_job"), stage, "kept_old_job"),
+        counted(numbered, stage, {"loaded": None, "kept_old_department": F.col("_kept_department"),
+                                  "kept_old_job": F.col("_kept_job")}),
     ]
     if rejects is not None:
         parts.append(outcome(rejects, stage, "rejected"))
@@ -377,21 +398,20 @@ def relink_employees(source, target, cfg: MigrationConfig) -> StageResult:
 
 def _child_stage(stage, source_df, parent_col, out_parent, fields, table, target) -> StageResult:
     """Load named child rows of migrated employees, stamped with the employee's new id."""
-    named = require_not_null(source_df, ["name"])
-    matched = remap(
-        named.withColumnRenamed("id", "_src_id"), parent_col, employee_map(target), "drop",
-        out_col="_new_parent",
-    )
+    named = require_not_null(source_df, ["name"]).withColumnRenamed("id", "_src_id")
+    emap = employee_map(target).select(F.col("old_id").alias("_old"), F.col("id").alias("_new_parent"))
+    classified = named.join(emap, named[parent_col] == emap["_old"], "left")
+    matched = classified.filter(F.col("_new_parent").isNotNull())
     numbered = assign_ids(matched, [parent_col, "_src_id"], ["_src_id"],
                           start=highest_id(target[table]))
     out = _typed(numbered.withColumn(out_parent, F.col("_new_parent")), table)
-    dropped = named.join(matched.select(F.col("_src_id").alias("id")), "id", "left_anti")
+    dropped = classified.filter(F.col("_new_parent").isNull()).withColumnRenamed("_src_id", "id")
     return StageResult(
         stage,
         {table: append_records(target[table], out)},
         out,
-        outcomes(outcome(named, stage, "selected"), outcome(out, stage, "loaded"),
-                 outcome(dropped, stage, "dropped")),
+        counted(classified, stage, {"selected": None, "loaded": F.col("_new_parent").isNotNull(),
+                                    "dropped": F.col("_new_parent").isNull()}),
         extra={"unnamed": source_df.filter(F.col("name").isNull()), "dropped": dropped},
     )
 
@@ -419,25 +439,21 @@ def migrate_employee_photos(source, target, cfg: MigrationConfig) -> StageResult
         .filter(F.col("res_id").isNotNull()),
         "res_id",
     )
-    sizes = source["filestore"].select(
-        F.col("store_fname").alias("_file"), F.length("content").alias("_bytes")
-    )
+    files = source["filestore"].select(F.col("store_fname").alias("_file"), "content")
+    # One photo per employee at most, so the file bytes join only those rows.
     cand = (
         emps.join(photos, emps["old_id"] == photos["res_id"], "left")
-        .join(sizes, F.col("store_fname") == F.col("_file"), "left")
+        .join(files, F.col("store_fname") == F.col("_file"), "left")
     )
     status = (
         F.when(F.col("attachment_id").isNull(), F.lit("no_attachment"))
         .when(F.col("_file").isNull(), F.lit("missing_file"))
-        .when(F.col("_bytes") == 0, F.lit("empty"))
+        .when(F.length("content") == 0, F.lit("empty"))
         .otherwise(F.lit("loaded"))
     )
     cand = cand.withColumn("_status", status)
-    good = cand.filter(F.col("_status") == "loaded").select("id", "store_fname")
-    content = source["filestore"].select(F.col("store_fname").alias("_file"), "content")
-    patch = good.join(content, good["store_fname"] == content["_file"]).select(
-        "id", base64_line(F.col("content")).alias("image_1920")
-    )
+    loaded = F.col("_status") == "loaded"
+    patch = cand.filter(loaded).select("id", base64_line(F.col("content")).alias("image_1920"))
     table = update_by_key(target["hr_employee"], patch, "id", ["image_1920"])
     bad = cand.filter(F.col("_status") == "missing_file")
     rejects = reject_rows(bad, stage, "ir_attachment", F.col("attachment_id"), F.lit("missing_file"))
@@ -445,12 +461,10 @@ def migrate_employee_photos(source, target, cfg: MigrationConfig) -> StageResult
         stage,
         {"hr_employee": table},
         table.select("id", "old_id", "image_1920"),
-        outcomes(
-            outcome(emps, stage, "selected"),
-            outcome(good, stage, "loaded"),
-            outcome(bad, stage, "rejected"),
-            outcome(cand.filter(F.col("_status").isin("no_attachment", "empty")), stage, "unchanged"),
-        ),
+        counted(cand, stage, {
+            "selected": None, "loaded": loaded, "rejected": F.col("_status") == "missing_file",
+            "unchanged": F.col("_status").isin("no_attachment", "empty"),
+        }),
         rejects,
         extra={"status": cand.select("id", "attachment_id", "_status")},
     )
@@ -468,11 +482,20 @@ def document_pairs(source, cfg: MigrationConfig) -> DataFrame:
 def migrate_employee_documents(source, target, cfg: MigrationConfig) -> StageResult:
     stage = "migrate_employee_documents"
     pairs = document_pairs(source, cfg)
-    matched = remap(pairs, "emp_id", employee_map(target), "drop", out_col="employee_id")
+    emap = employee_map(target).select(F.col("old_id").alias("_old"), F.col("id").alias("employee_id"))
     files = file_keys(source)
-    checked = matched.join(files, matched["store_fname"] == files["_file"], "left")
-    good = checked.filter(F.col("_file").isNotNull()).drop("_file")
-    bad = checked.filter(F.col("_file").isNull())
+    classified = (
+        pairs.join(emap, pairs["emp_id"] == emap["_old"], "left")
+        .join(files, pairs["store_fname"] == files["_file"], "left")
+    )
+    status = (
+        F.when(F.col("employee_id").isNull(), F.lit("dropped"))
+        .when(F.col("_file").isNull(), F.lit("missing_file"))
+        .otherwise(F.lit("loaded"))
+    )
+    classified = classified.withColumn("_status", status)
+    good = classified.filter(F.col("_status") == "loaded").drop("_file", "_status", "_old")
+    bad = classified.filter(F.col("_status") == "missing_file")
     numbered = assign_ids(good, ["emp_id", "attachment_id"], ["attachment_id"],
                           start=highest_id(target["employee_document"]))
     content = source["filestore"].select(F.col("store_fname").alias("_file"), "content")
@@ -483,16 +506,17 @@ def migrate_employee_documents(source, target, cfg: MigrationConfig) -> StageRes
         ),
         "employee_document",
     )
-    dropped = pairs.join(matched.select("attachment_id"), "attachment_id", "left_anti")
     rejects = reject_rows(bad, stage, "ir_attachment", F.col("attachment_id"), F.lit("missing_file"))
     return StageResult(
         stage,
         {"employee_document": append_records(target["employee_document"], out)},
         out,
-        outcomes(outcome(pairs, stage, "selected"), outcome(good, stage, "loaded"),
-                 outcome(dropped, stage, "dropped"), outcome(bad, stage, "rejected")),
+        counted(classified, stage, {
+            "selected": None, "loaded": F.col("_status") == "loaded",
+            "dropped": F.col("_status") == "dropped", "rejected": F.col("_status") == "missing_file",
+        }),
         rejects,
-        extra={"pairs": checked},
+        extra={"pairs": classified},
     )
 
 
@@ -589,8 +613,8 @@ def migrate_contract_attachments(source, target, cfg: MigrationConfig) -> StageR
         stage,
         {"ir_attachment": append_records(target["ir_attachment"], out)},
         out,
-        outcomes(outcome(scope, stage, "selected"), outcome(good, stage, "loaded"),
-                 outcome(bad, stage, "rejected")),
+        counted(checked, stage, {"selected": None, "loaded": F.col("_reason").isNull(),
+                                 "rejected": F.col("_reason").isNotNull()}),
         rejects,
         extra={"checked": checked},
     )
