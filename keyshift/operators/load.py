@@ -97,12 +97,6 @@ def assign_ids(
     return out.drop("_position")
 
 
-def max_id(df: DataFrame, id_col: str = "id") -> int:
-    """Highest id of a target table, 0 when empty (one aggregate, one value)."""
-    v = df.agg(F.max(id_col)).first()[0]
-    return int(v) if v is not None else 0
-
-
 def highest_id(df: DataFrame, id_col: str = "id") -> Column:
     """Highest id of a target table (0 when empty) as a scalar subquery.
 

@@ -8,10 +8,9 @@ migration stages themselves work on flat rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyshift.operators.nested import array_to_json, nest_children
-from keyshift.operators.shape import filter_attachments, filter_company, require_not_null
+from keyshift.operators.shape import require_not_null
 from keyshift.plans import stages as st
 from keyshift.plans.operator_jobs import CONTACT_FIELDS, REFERENCE_FIELDS
 from keyshift.sources.tables import load_source, scan_source

@@ -552,3 +552,56 @@ SELECT identification_id, count(*) AS employees, min(id) AS first_id, max(id) AS
 FROM (SELECT DISTINCT * FROM hr_employee) WHERE identification_id IS NOT NULL
 GROUP BY identification_id HAVING count(*) > 1
 """
+
+# ------------------------------------------------------------------ hierarchy walks
+
+def _walk(table: str) -> str:
+    """Recursive walk up valid parent links, stopped once it outruns the row count (a cycle)."""
+    return f"""RECURSIVE t AS (SELECT DISTINCT id, parent_id FROM {table}),
+v AS (SELECT t.id, CASE WHEN p.id IS NOT NULL THEN t.parent_id END AS parent
+      FROM t LEFT JOIN (SELECT DISTINCT id FROM t) p ON p.id = t.parent_id),
+n AS (SELECT count(*) AS rows FROM v),
+walk(start, node, depth) AS (
+  SELECT id, id, 0 FROM v
+  UNION ALL
+  SELECT w.start, v.parent, w.depth + 1 FROM walk w JOIN v ON v.id = w.node
+  WHERE v.parent IS NOT NULL AND w.depth <= (SELECT rows FROM n))"""
+
+
+def _ancestry_sql(table: str, root_name: str) -> str:
+    return f"""
+WITH {_walk(table)}
+SELECT start AS id,
+  CASE WHEN max(depth) <= (SELECT rows FROM n) THEN arg_max(node, depth) END AS {root_name},
+  CAST(CASE WHEN max(depth) <= (SELECT rows FROM n) THEN max(depth) END AS INTEGER) AS depth
+FROM walk GROUP BY start
+"""
+
+
+def _cycle_sql(table: str) -> str:
+    return f"""
+WITH {_walk(table)}
+SELECT start AS id, min(node) AS cycle_id,
+  CAST(min(depth) FILTER (WHERE node = start AND depth > 0) AS INTEGER) AS cycle_length
+FROM walk GROUP BY start
+HAVING count(*) FILTER (WHERE node = start AND depth > 0) > 0
+"""
+
+
+DEPARTMENT_ANCESTRY_SQL = _ancestry_sql("hr_department", "root_id")
+EMPLOYEE_REPORTING_DEPTH_SQL = _ancestry_sql("hr_employee", "top_manager_id")
+DEPARTMENT_CYCLE_REPORT_SQL = _cycle_sql("hr_department")
+EMPLOYEE_MANAGER_CYCLE_REPORT_SQL = _cycle_sql("hr_employee")
+
+DEPARTMENT_SUBTREE_HEADCOUNT_SQL = f"""
+WITH {_walk("hr_department")},
+pairs AS (SELECT DISTINCT start, node FROM walk),
+direct AS (SELECT department_id AS d, count(*) AS n FROM (SELECT DISTINCT * FROM hr_employee)
+           WHERE department_id IS NOT NULL GROUP BY department_id)
+SELECT v.id, coalesce(any_value(dd.n), 0) AS direct_employees,
+  CAST(coalesce(sum(ds.n), 0) AS BIGINT) AS subtree_employees
+FROM v LEFT JOIN direct dd ON dd.d = v.id
+LEFT JOIN pairs p ON p.node = v.id
+LEFT JOIN direct ds ON ds.d = p.start
+GROUP BY v.id
+"""

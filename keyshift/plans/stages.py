@@ -39,7 +39,6 @@ from keyshift.functions.columns import (
     base64_line,
     base64_mime,
     date_text,
-    key_or_null,
     round_to_int,
 )
 from keyshift.operators.files import first_per_key, join_owners
@@ -56,6 +55,7 @@ from keyshift.operators.shape import (
     filter_attachments,
     filter_company,
     require_not_null,
+    select_by_key,
 )
 from keyshift.plans.target import CONTRACT_COLUMNS, EMPLOYEE_COLUMNS, TARGET_SCHEMAS
 
@@ -199,7 +199,7 @@ def file_keys(source: dict[str, DataFrame]) -> DataFrame:
 
 def migrate_company(source, target, cfg: MigrationConfig) -> StageResult:
     stage = "migrate_company"
-    src = source["res_company"].filter(F.col("id") == F.lit(cfg.source_company_id))
+    src = select_by_key(source["res_company"], "id", cfg.source_company_id)
     patch = src.select(F.lit(1).cast("long").alias("id"), "name", "email", "phone")
     if cfg.company_write_fails:
         patch = patch.limit(0)
@@ -227,7 +227,7 @@ PARTNER_FIELDS = [
 
 def migrate_company_partner(source, target, cfg: MigrationConfig) -> StageResult:
     stage = "migrate_company_partner"
-    src = source["res_partner"].filter(F.col("id") == F.lit(cfg.source_partner_id))
+    src = select_by_key(source["res_partner"], "id", cfg.source_partner_id)
     if src.limit(1).count() == 0:
         raise StageFailed(f"{stage}: source partner {cfg.source_partner_id} does not exist")
     patch = src.select(F.lit(1).cast("long").alias("id"), *PARTNER_FIELDS)

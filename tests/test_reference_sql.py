@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from keyshift.plans import audits, exports, jobs, operator_jobs, runner
+from keyshift.plans import audits, exports, hierarchy, jobs, operator_jobs, runner
 from keyshift.plans import reference_sql as R
 from tests.oracle import assert_matches
 
@@ -77,6 +77,11 @@ RUN_CASES = [
     (audits.attachment_file_usage, R.ATTACHMENT_FILE_USAGE_SQL, ()),
     (audits.transfer_volume_by_model, R.TRANSFER_VOLUME_BY_MODEL_SQL, ()),
     (audits.duplicate_identification_report, R.DUPLICATE_IDENTIFICATION_REPORT_SQL, ()),
+    (hierarchy.department_ancestry, R.DEPARTMENT_ANCESTRY_SQL, ()),
+    (hierarchy.employee_reporting_depth, R.EMPLOYEE_REPORTING_DEPTH_SQL, ()),
+    (hierarchy.department_cycle_report, R.DEPARTMENT_CYCLE_REPORT_SQL, ()),
+    (hierarchy.employee_manager_cycle_report, R.EMPLOYEE_MANAGER_CYCLE_REPORT_SQL, ()),
+    (hierarchy.department_subtree_headcount, R.DEPARTMENT_SUBTREE_HEADCOUNT_SQL, ()),
 ]
 
 
