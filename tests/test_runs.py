@@ -151,3 +151,16 @@ def test_rerun_and_resume_give_the_single_run_tables(spark, sf01, scratch_dir):
     table = resumed.filter(F.col("old_id").isNotNull()).select(*EMPLOYEE_COLUMNS)
     single = migrate_employees(spark, sf01)
     assert table.exceptAll(single).count() == 0 and single.exceptAll(table).count() == 0
+
+
+def test_validation_replay_flags_only_loaded_rows(spark, odd):
+    out = audits.target_validation_replay(spark, odd)
+    rules = {r.rule for r in out.collect()}
+    assert rules <= {"missing_name", "bad_work_email", "bad_personal_email", "dangling_department",
+                     "dangling_job", "end_before_start", "negative_wage", "missing_employee"}
+    emps = {r.old_id for r in migrate_employees(spark, odd).collect()}
+    flagged = {r.old_id for r in out.filter(F.col("stage") == "migrate_employees").collect()}
+    assert flagged <= emps and flagged
+    bad_mail = {r.old_id for r in out.filter(F.col("rule") == "bad_work_email").collect()}
+    rows = {r.old_id: r.work_email for r in migrate_employees(spark, odd).collect()}
+    assert all(" at " in rows[i] or "@" not in rows[i] or rows[i] != rows[i].strip() for i in bad_mail)
