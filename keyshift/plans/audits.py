@@ -50,26 +50,64 @@ ATTACHMENT_OWNERS: tuple[tuple[str, str], ...] = (
 SIZED_MODELS = ("hr.employee", "employee.document", "hr.contract")
 
 
-def _dangling(rows: DataFrame, col: str, keys: DataFrame, key: str, table: str, name: str) -> DataFrame:
-    vals = rows.select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull())
-    k = keys.select(F.col(key).alias("_k")).distinct()
-    j = vals.join(k, vals["_v"] == k["_k"], "left")
-    return j.agg(
-        F.count(F.lit(1)).alias("non_null"),
-        F.count(F.when(F.col("_k").isNull(), F.lit(1))).alias("dangling"),
-    ).select(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"),
-             F.col("non_null").cast("long"), F.col("dangling").cast("long"))
-
-
 def validate_source_references(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per source reference column: values present, and values pointing at no row."""
+    """Per source reference column: values present, and values pointing at no row.
+
+    Each table is scanned once: its reference columns are unpivoted into
+    ``(column, referenced table, value)`` rows, and all numeric references
+    are resolved by one join against the union of every referenced table's
+    keys (file names get their own join).  The join is many-to-one on
+    ``(table, key)``, so a value shared by a third of the rows is a hot key
+    on the streaming side only.
+    """
     src = load_source(spark, source_dir)
-    parts = [_dangling(src[t], c, src[rt], rk, t, c) for t, c, rt, rk in REFERENCES]
-    atts = src["ir_attachment"]
-    for model, table in ATTACHMENT_OWNERS:
-        parts.append(_dangling(atts.filter(F.col("res_model") == model), "res_id", src[table], "id",
-                               "ir_attachment", f"res_id:{model}"))
-    return reduce(DataFrame.unionByName, parts)
+    refs: list[DataFrame] = []
+    by_table: dict[str, list[tuple[str, str]]] = {}
+    for t, c, rt, _ in REFERENCES:
+        if t == "ir_attachment" and c == "store_fname":
+            continue
+        by_table.setdefault(t, []).append((c, rt))
+    for t, cols in by_table.items():
+        arr = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(rt).alias("_rt"), F.col(c).cast("long").alias("_v"))
+            for c, rt in cols
+        ])
+        refs.append(src[t].select(F.lit(t).alias("table_name"), F.inline(arr)))
+    model_map = F.create_map(*[x for m, rt in ATTACHMENT_OWNERS for x in (F.lit(m), F.lit(rt))])
+    atts = src["ir_attachment"].filter(F.col("res_model").isin(*[m for m, _ in ATTACHMENT_OWNERS]))
+    refs.append(atts.select(
+        F.lit("ir_attachment").alias("table_name"),
+        F.concat(F.lit("res_id:"), F.col("res_model")).alias("column_name"),
+        model_map[F.col("res_model")].alias("_rt"), F.col("res_id").alias("_v"),
+    ))
+    values = reduce(DataFrame.unionByName, refs).filter(F.col("_v").isNotNull())
+    keys = reduce(DataFrame.unionByName, [
+        src[rt].select(F.lit(rt).alias("_kt"), F.col("id").alias("_k")).distinct()
+        for rt in sorted({rt for _, _, rt, rk in REFERENCES if rk == "id"} | {rt for _, rt in ATTACHMENT_OWNERS})
+    ])
+    j = values.join(keys, (values["_rt"] == keys["_kt"]) & (values["_v"] == keys["_k"]), "left")
+    numeric = j.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).cast("long").alias("non_null"),
+        F.count(F.when(F.col("_k").isNull(), F.lit(1))).cast("long").alias("dangling"),
+    )
+    names = src["ir_attachment"].select(F.col("store_fname").alias("_v")).filter(F.col("_v").isNotNull())
+    files = src["filestore"].select(F.col("store_fname").alias("_k"))
+    fj = names.join(files, names["_v"] == files["_k"], "left")
+    file_refs = fj.agg(
+        F.count(F.lit(1)).cast("long").alias("non_null"),
+        F.count(F.when(F.col("_k").isNull(), F.lit(1))).cast("long").alias("dangling"),
+    ).select(F.lit("ir_attachment").alias("table_name"), F.lit("store_fname").alias("column_name"),
+             "non_null", "dangling")
+    columns = spark.createDataFrame(
+        [(t, c) for t, c, _, _ in REFERENCES] + [("ir_attachment", f"res_id:{m}") for m, _ in ATTACHMENT_OWNERS],
+        "table_name string, column_name string",
+    )
+    counts = numeric.unionByName(file_refs)
+    return columns.join(counts, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name",
+        F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"),
+        F.coalesce("dangling", F.lit(0)).cast("long").alias("dangling"),
+    )
 
 
 def kept_old_id_audit(spark: SparkSession, source_dir: str) -> DataFrame:
