@@ -51,11 +51,13 @@ from keyshift.operators.load import (
     update_by_key,
 )
 from keyshift.operators.shape import (
+    clear_references,
     exclude_seed_rows,
     filter_attachments,
     filter_company,
     require_not_null,
     select_by_key,
+    set_constants,
 )
 from keyshift.plans.target import CONTRACT_COLUMNS, EMPLOYEE_COLUMNS, TARGET_SCHEMAS
 
@@ -243,9 +245,8 @@ def migrate_company_partner(source, target, cfg: MigrationConfig) -> StageResult
 def migrate_jobs(source, target, cfg: MigrationConfig) -> StageResult:
     stage = "migrate_jobs"
     sel = filter_company(source["hr_job"], cfg.company_id, include_shared=True)
-    rows = sel.select(
-        F.col("id").alias("old_id"), "name",
-        F.lit(cfg.company_id).cast("long").alias("company_id"), F.lit(True).alias("active"),
+    rows = set_constants(
+        sel.select(F.col("id").alias("old_id"), "name"), {"company_id": cfg.company_id, "active": True}
     )
     out = _typed(assign_ids(rows, ["old_id"], ["old_id"], start=highest_id(target["hr_job"])), "hr_job")
     return StageResult(
@@ -259,16 +260,14 @@ def migrate_jobs(source, target, cfg: MigrationConfig) -> StageResult:
 def migrate_departments(source, target, cfg: MigrationConfig) -> StageResult:
     stage = "migrate_departments"
     sel = department_selection(source, cfg)
-    rows = sel.select(
-        F.col("id").alias("old_id"), "parent_id", "name", "active",
-        F.lit(cfg.company_id).cast("long").alias("company_id"),
+    rows = set_constants(
+        sel.select(F.col("id").alias("old_id"), "parent_id", "manager_id", "name", "active"),
+        {"company_id": cfg.company_id},
     )
     numbered = assign_ids(rows, ["parent_id", "old_id"], ["old_id"],
                           start=highest_id(target["hr_department"]))
-    out = _typed(
-        numbered.withColumn("parent_id", F.lit(None)).withColumn("manager_id", F.lit(None)),
-        "hr_department",
-    )
+    # Parent and manager are set by relinking once every row exists.
+    out = _typed(clear_references(numbered, ["parent_id", "manager_id"]), "hr_department")
     return StageResult(
         stage,
         {"hr_department": append_records(target["hr_department"], out)},
@@ -293,11 +292,7 @@ def employee_rows(sel: DataFrame, source_types: dict, cfg: MigrationConfig) -> D
         if name in ("id", "old_id"):
             continue
         src = inverse.get(name, name)
-        if name in blanked:
-            cols.append(F.lit(None).cast("long").alias(name))
-        elif name == "resource_calendar_id":
-            cols.append(F.lit(cfg.calendar_id).cast("long").alias(name))
-        elif name in dates:
+        if name in dates:
             cols.append(date_text(F.col(src), source_types[src]).alias(name))
         elif name == "place_of_birth":
             cols.append(F.col(src).cast("string").alias(name))
@@ -305,7 +300,11 @@ def employee_rows(sel: DataFrame, source_types: dict, cfg: MigrationConfig) -> D
             cols.append(F.col(src).alias(name))
     if "_error" in sel.columns:
         cols.append(F.col("_error"))
-    return sel.select(*cols)
+    # Links to rows that do not exist yet are blanked; relinking sets them later.
+    return set_constants(
+        clear_references(sel.select(*cols), sorted(blanked)),
+        {"resource_calendar_id": cfg.calendar_id},
+    )
 
 
 EMPLOYEE_ORDER = ["_order_parent", "old_id"]
