@@ -6,6 +6,8 @@ Parquet snapshots under ``target_root``:
 * every table a stage writes becomes a new snapshot folder
   ``<table>/v<seq>``, and the next stage reads it back, so each stage's plan
   starts from materialized data rather than from the whole lineage;
+* source tables whose repeated rows are removed by a shuffle are
+  de-duplicated once into ``_source/<table>``;
 * each stage's reported rows go to ``_rejects/<stage>/v<seq>``; the outcome
   counts of the latest run of every stage go to ``_report/v<seq>`` once the
   run ends;
@@ -33,6 +35,7 @@ from pyspark.sql import types as T
 from keyshift.plans import stages as st
 from keyshift.plans.target import SEED_IDS, TARGET_SCHEMAS, TARGET_TABLES, fresh_target
 from keyshift.session import checkpoint_dir
+from keyshift.sources.schemas import KEYS
 from keyshift.sources.tables import load_source
 
 REJECT_SCHEMA = T.StructType([
@@ -76,8 +79,15 @@ class MigrationRun:
         cfg: st.MigrationConfig | None = None,
     ):
         self.spark = spark
-        self.source = source
         self.root = (target_root or default_target_root(spark)).rstrip("/")
+        # Tables whose repeats are removed by a shuffle are de-duplicated once
+        # and pinned, not again in every stage that reads them.
+        self.source = dict(source)
+        for t, df in source.items():
+            if KEYS.get(t, ("", ""))[1] == "copies":
+                path = f"{self.root}/_source/{t}"
+                df.write.parquet(path)
+                self.source[t] = self.spark.read.schema(df.schema).parquet(path)
         self.cfg = cfg or st.MigrationConfig()
         self.seq = 0
         self.seeds = fresh_target(spark)

@@ -101,6 +101,7 @@ def test_read_blobs_edge_cases(spark, scratch_dir):
     for name, data in files.items():
         with open(f"{root}/{name}", "wb") as f:
             f.write(data)
+    # A made-up file beside the root, which keys escaping the root must never reach.
     with open(f"{scratch_dir}/secret", "wb") as f:
         f.write(b"outside")
     keys = ["ab/empty", "ab/_under", "ab/.dot", "ab/Data", "ab/data", "../secret", "/etc/hostname",
