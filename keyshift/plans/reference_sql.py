@@ -605,3 +605,93 @@ LEFT JOIN pairs p ON p.node = v.id
 LEFT JOIN direct ds ON ds.d = p.start
 GROUP BY v.id
 """
+
+# ------------------------------------------------------------------ run reports
+
+_REPORT_CTE = f"""{DEP_MAP}, {JOB_MAP}, {EMP_MAP}, {CON_MAP}, {PHOTO_ATTACHMENTS}, {DOCUMENT_PAIRS},
+{CONTRACT_SCOPE},
+emp AS (SELECT * FROM (SELECT DISTINCT * FROM hr_employee) WHERE id > 1 AND company_id = 1),
+ec AS (SELECT c.*, m.new_id FROM (SELECT DISTINCT * FROM emergency_contacts) c
+       LEFT JOIN emp_map m ON m.old_id = c.contacts WHERE c.name IS NOT NULL),
+er AS (SELECT r.*, m.new_id FROM (SELECT DISTINCT * FROM employee_references) r
+       LEFT JOIN emp_map m ON m.old_id = r.empl_id WHERE r.name IS NOT NULL),
+ph AS (SELECT t.old_id, p.attachment_id, f.store_fname AS file, octet_length(f.content) AS bytes
+       FROM (SELECT 1::BIGINT AS id, NULL::BIGINT AS old_id UNION ALL SELECT new_id, old_id FROM emp_map) t
+       LEFT JOIN photo p ON p.res_id = t.old_id LEFT JOIN filestore f ON f.store_fname = p.store_fname),
+dc AS (SELECT p.*, m.new_id, f.store_fname AS file FROM pairs p LEFT JOIN emp_map m ON m.old_id = p.emp_id
+       LEFT JOIN (SELECT store_fname FROM filestore) f ON f.store_fname = p.store_fname
+       WHERE p.company_id = 1),
+co AS (SELECT c.*, m.new_id FROM (SELECT DISTINCT * FROM hr_contract) c
+       LEFT JOIN emp_map m ON m.old_id = c.employee_id WHERE c.company_id = 1),
+ca AS (SELECT s.*, f.store_fname AS file, cm.new_id FROM scope s
+       LEFT JOIN (SELECT store_fname FROM filestore) f ON f.store_fname = s.store_fname
+       LEFT JOIN con_map cm ON cm.old_id = s.res_id),
+company AS (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM res_company) WHERE id = 1),
+counts(stage, outcome, rows) AS (
+  SELECT 'migrate_company', 'selected', n FROM company
+  UNION ALL SELECT 'migrate_company', 'loaded', n FROM company
+  UNION ALL SELECT 'migrate_company', 'rejected', 1 - n FROM company
+  UNION ALL SELECT 'migrate_company_partner', 'selected', 1
+  UNION ALL SELECT 'migrate_company_partner', 'loaded', 1
+  UNION ALL SELECT 'migrate_jobs', 'selected', count(*) FROM job_map
+  UNION ALL SELECT 'migrate_jobs', 'loaded', count(*) FROM job_map
+  UNION ALL SELECT 'migrate_departments', 'selected', count(*) FROM dep_map
+  UNION ALL SELECT 'migrate_departments', 'loaded', count(*) FROM dep_map
+  UNION ALL SELECT 'migrate_employees', 'selected', count(*) FROM emp
+  UNION ALL SELECT 'migrate_employees', 'loaded', count(*) FROM emp
+  UNION ALL SELECT 'migrate_employees', 'kept_old_department', count(*) FROM emp
+    WHERE department_id <> 0 AND department_id NOT IN (SELECT old_id FROM dep_map)
+  UNION ALL SELECT 'migrate_employees', 'kept_old_job', count(*) FROM emp
+    WHERE job_id <> 0 AND job_id NOT IN (SELECT old_id FROM job_map)
+  UNION ALL SELECT 'relink_departments', 'selected', count(*) FROM dep_map
+  UNION ALL SELECT 'relink_departments', 'loaded', count(*) FROM dep_map
+  UNION ALL SELECT 'relink_employees', 'selected', count(*) FROM emp_map
+  UNION ALL SELECT 'relink_employees', 'loaded', count(*) FROM emp_map
+  UNION ALL SELECT 'migrate_emergency_contacts', 'selected', count(*) FROM ec
+  UNION ALL SELECT 'migrate_emergency_contacts', 'loaded', count(new_id) FROM ec
+  UNION ALL SELECT 'migrate_emergency_contacts', 'dropped', count(*) - count(new_id) FROM ec
+  UNION ALL SELECT 'migrate_employee_references', 'selected', count(*) FROM er
+  UNION ALL SELECT 'migrate_employee_references', 'loaded', count(new_id) FROM er
+  UNION ALL SELECT 'migrate_employee_references', 'dropped', count(*) - count(new_id) FROM er
+  UNION ALL SELECT 'migrate_employee_photos', 'selected', count(*) FROM ph
+  UNION ALL SELECT 'migrate_employee_photos', 'loaded', count(*) FILTER (WHERE bytes > 0) FROM ph
+  UNION ALL SELECT 'migrate_employee_photos', 'rejected',
+    count(*) FILTER (WHERE attachment_id IS NOT NULL AND file IS NULL) FROM ph
+  UNION ALL SELECT 'migrate_employee_photos', 'unchanged',
+    count(*) FILTER (WHERE attachment_id IS NULL OR bytes = 0) FROM ph
+  UNION ALL SELECT 'migrate_employee_documents', 'selected', count(*) FROM dc
+  UNION ALL SELECT 'migrate_employee_documents', 'loaded',
+    count(*) FILTER (WHERE new_id IS NOT NULL AND file IS NOT NULL) FROM dc
+  UNION ALL SELECT 'migrate_employee_documents', 'dropped', count(*) FILTER (WHERE new_id IS NULL) FROM dc
+  UNION ALL SELECT 'migrate_employee_documents', 'rejected',
+    count(*) FILTER (WHERE new_id IS NOT NULL AND file IS NULL) FROM dc
+  UNION ALL SELECT 'migrate_contracts', 'selected', count(*) FROM co
+  UNION ALL SELECT 'migrate_contracts', 'loaded', count(new_id) FROM co
+  UNION ALL SELECT 'migrate_contracts', 'dropped', count(*) - count(new_id) FROM co
+  UNION ALL SELECT 'migrate_contract_attachments', 'selected', count(*) FROM ca
+  UNION ALL SELECT 'migrate_contract_attachments', 'loaded',
+    count(*) FILTER (WHERE file IS NOT NULL AND new_id IS NOT NULL) FROM ca
+  UNION ALL SELECT 'migrate_contract_attachments', 'rejected',
+    count(*) FILTER (WHERE file IS NULL OR new_id IS NULL) FROM ca)"""
+
+STAGE_REPORT_SQL = f"""
+WITH {_REPORT_CTE}
+SELECT stage, outcome, CAST(rows AS BIGINT) AS rows FROM counts WHERE rows > 0
+"""
+
+RECONCILE_MIGRATION_COUNTS_SQL = f"""
+WITH {_REPORT_CTE},
+wide AS (
+  SELECT stage,
+    CAST(coalesce(sum(rows) FILTER (WHERE outcome = 'selected'), 0) AS BIGINT) AS selected,
+    CAST(coalesce(sum(rows) FILTER (WHERE outcome = 'loaded'), 0) AS BIGINT) AS loaded,
+    CAST(coalesce(sum(rows) FILTER (WHERE outcome = 'dropped'), 0) AS BIGINT) AS dropped,
+    CAST(coalesce(sum(rows) FILTER (WHERE outcome = 'rejected'), 0) AS BIGINT) AS rejected
+  FROM counts GROUP BY stage)
+SELECT stage, selected, loaded, dropped, rejected, loaded AS target_rows,
+  selected = loaded + dropped + rejected AS balanced
+FROM wide
+WHERE stage IN ('migrate_jobs', 'migrate_departments', 'migrate_employees',
+  'migrate_emergency_contacts', 'migrate_employee_references', 'migrate_employee_documents',
+  'migrate_contracts', 'migrate_contract_attachments')
+"""

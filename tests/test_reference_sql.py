@@ -67,6 +67,8 @@ def test_job_matches_reference_sql(spark, request, data, job, sql, json_cols):
 
 RUN_CASES = [
     (runner.full_hr_migration, R.FULL_HR_MIGRATION_SQL, ()),
+    (runner.stage_report, R.STAGE_REPORT_SQL, ()),
+    (runner.reconcile_migration_counts, R.RECONCILE_MIGRATION_COUNTS_SQL, ()),
     (runner.reject_report, R.REJECT_REPORT_SQL, ()),
     (runner.rerun_stage_idempotent, R.RERUN_STAGE_IDEMPOTENT_SQL, ()),
     (runner.migrate_org_setup, R.MIGRATE_ORG_SETUP_SQL, ()),
