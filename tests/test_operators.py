@@ -188,3 +188,24 @@ def test_attachment_filter_is_exact(spark):
     )
     assert [r.id for r in filter_attachments(df, "hr.employee", "image_1920").collect()] == [1]
     assert sorted(r.id for r in filter_attachments(df, "hr.employee").collect()) == [1, 3, 4]
+
+
+def test_hot_sort_key_still_spreads_over_partitions(spark):
+    # A third of the rows share one manager and a third have none: ranges on
+    # the full sort key (manager, then id) still split them evenly, where
+    # ranges on the manager alone would put each hot value in one partition.
+    from keyshift.operators.load import _sort_exprs
+
+    n = 30000
+    df = spark.range(1, n + 1).select(
+        F.col("id").alias("old_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 3 == 1, F.lit(None))
+        .otherwise(F.col("id") % 97).cast("long").alias("parent"),
+    )
+    order = ["parent", "old_id"]
+    full = df.repartitionByRange(8, *_sort_exprs(order)).groupBy(F.spark_partition_id()).count()
+    assert max(r["count"] for r in full.collect()) <= 2 * n / 8
+    hot_only = df.repartitionByRange(8, *_sort_exprs(["parent"])).groupBy(F.spark_partition_id()).count()
+    assert max(r["count"] for r in hot_only.collect()) >= n / 3
+    pos = positions(df, order, ["old_id"], num_partitions=8)
+    assert sorted(r.position for r in pos.collect()) == list(range(1, n + 1))
