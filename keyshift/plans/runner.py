@@ -77,6 +77,7 @@ class MigrationRun:
         source: dict[str, DataFrame],
         target_root: str | None = None,
         cfg: st.MigrationConfig | None = None,
+        pin_sources: bool = True,
     ):
         self.spark = spark
         self.root = (target_root or default_target_root(spark)).rstrip("/")
@@ -84,7 +85,7 @@ class MigrationRun:
         # and pinned, not again in every stage that reads them.
         self.source = dict(source)
         for t, df in source.items():
-            if KEYS.get(t, ("", ""))[1] == "copies":
+            if pin_sources and KEYS.get(t, ("", ""))[1] == "copies":
                 path = f"{self.root}/_source/{t}"
                 df.write.parquet(path)
                 self.source[t] = self.spark.read.schema(df.schema).parquet(path)
