@@ -38,13 +38,17 @@ def conform(df: DataFrame, table: str, columns: Iterable[str] | None = None) ->
 def drop_repeats(df: DataFrame, table: str) -> DataFrame:
     """Remove exact repeated rows, using the table's key policy.
 
-    Tables whose rows are promised unique per key are returned as they are;
-    tables whose repeated keys are exact copies keep one row per key, which is
-    a single partial-aggregated shuffle on the key rather than on every column.
+    Tables whose rows are promised unique per key are returned as they are.
+    Tables whose repeated keys are exact copies keep one of each distinct
+    row.  De-duplicating on the whole row (rather than keeping the first row
+    per key) lets a stage's later filters, on any column, move below the
+    de-duplication into the Parquet scan, so only the selected rows are
+    shuffled; copies collapse in the partial aggregation before the shuffle.
+    These tables hold small metadata columns only.
     """
-    key, policy = KEYS[table]
-    if policy == "copies" and key in df.columns:
-        return df.dropDuplicates([key])
+    _, policy = KEYS[table]
+    if policy == "copies":
+        return df.dropDuplicates()
     return df
 
 
