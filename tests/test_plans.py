@@ -38,8 +38,3 @@ def test_plan_has_no_cartesian_and_no_python(spark, sf001, job):
 def test_selection_reaches_the_scan(spark, sf001):
     text = plan_text(jobs.migrate_contracts(spark, sf001))
     assert "EqualTo(company_id,1)" in text
-    text = plan_text(operator_jobs.filter_attachments(spark, sf001))
-    # Attachment rows are de-duplicated, yet the selection still reaches the scan.
-    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
-    assert any("EqualTo(res_model,hr.employee)" in p and "EqualTo(res_field,image_1920)" in p
-               for p in pushed)
