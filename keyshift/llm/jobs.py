@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyshift.llm import packing, records, topk, warc
+from keyshift.llm import decontaminate, packing, records, simhash, topk, toxicity, warc
 from keyshift.llm.files import new_folder
 
+# From this score on, a document counts as toxic.
+TOXIC_SCORE = 0.7
+
 
 def tokenizer_file() -> str:
     """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
@@ -46,3 +49,32 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     whole = table(spark, folder, "embeddings").select("vec_id", x).where(F.forall(x, lambda v: v.isNotNull() & (F.abs(v) < float("inf"))))
     rows = whole.select("vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * 64)).alias("vector"))
     return topk.top_k(spark, rows.where("vec_id % 20 = 0"), rows)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that are copies or near copies of each other."""
+    return simhash.near_duplicates(table(spark, folder, "documents"), shingle=3, distance=3)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats benchmark items, and which ones."""
+    found = decontaminate.contaminated_words(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    names = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["words"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.Model:
+    """A model of the folder's labels, but for the third of them that is held out."""
+    return toxicity.train(docs, table(spark, folder, "labels").where(~held_out()))
+
+
+def held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity."""
+    docs = table(spark, folder, "documents")
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.score(docs["text"], toxicity_model(spark, docs, folder)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from keyshift.llm.files import locate, written_whole
 from keyshift.llm.tokens import encoder, read_tokenizer
-from keyshift.session import materialize
+from keyshift.session import materialize, shuffle_partitions
 
 MASK_DELTA = 0xA282EAD8
 # Stands for a null doc_id in a payload.
@@ -127,4 +127,4 @@ def read_records(files: DataFrame) -> DataFrame:
                         )
 
     splits = files.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("records") - 1, F.lit(SPLIT_RECORDS).cast("long"))))
-    return splits.repartition(F.col("file"), F.col("first")).mapInArrow(read, "doc_id long, start long, ids binary")
+    return splits.repartition(shuffle_partitions(files.sparkSession), F.col("file"), F.col("first")).mapInArrow(read, "doc_id long, start long, ids binary")

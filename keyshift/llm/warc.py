@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyshift.llm.files import locate, written_whole
-from keyshift.session import materialize
+from keyshift.session import materialize, shuffle_partitions
 
 MAGIC = b"\x1f\x8b\x08"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -184,4 +184,4 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("path", "length")
     first = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(SPLIT_BYTES).cast("long")))
-    return files.select("path", first.alias("first")).repartition(F.col("path"), F.col("first")).mapInArrow(read, ROWS)
+    return files.select("path", first.alias("first")).repartition(shuffle_partitions(spark), F.col("path"), F.col("first")).mapInArrow(read, ROWS)
