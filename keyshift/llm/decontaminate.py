@@ -9,7 +9,7 @@ its windows are compared.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,6 @@ HELD_BYTES = 4 << 20
 # Lower-cases A-Z, keeps digits and all bytes beyond ASCII, and blanks the rest.
 WORDS = bytes(c if chr(c).isalnum() and c < 128 or c > 127 else 32 for c in range(256)).lower()
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-RESULT = "doc_id long, text string, n_words long, spans array<struct<first:long,words:long>>, items array<long>"
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -121,7 +120,7 @@ def marked(docs: DataFrame, passages: Passages) -> DataFrame:
         offsets = np.append(0, np.cumsum(np.bincount(doc[first], minlength=n))).astype("i4")
         runs = pa.StructArray.from_arrays([pa.array(first - start[doc[first]]), pa.array(length)], ["first", "words"])
         lists = pa.ListArray.from_arrays(pa.array(offsets), runs)
-        return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts), lists, pa.array([sorted(x) for x in items], pa.list_(pa.int64()))], ["doc_id", "text", "n_words", "spans", "items"])
+        return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts), lists, pa.array([sorted(x) for x in items], pa.list_(pa.int64())), batch.column(5)], ["doc_id", "text", "n_words", "spans", "items", "carried"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,15 +134,16 @@ def marked(docs: DataFrame, passages: Passages) -> DataFrame:
                     yield piece(batch.slice(first, i + 1 - first), np.array(counts), np.concatenate(found))
                     found, counts, size, first = [], [], 0, i + 1
 
-    return docs.mapInArrow(run, RESULT)
+    return docs.mapInArrow(run, docs.schema)
 
 
-def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, carry: Sequence[str] = ()) -> DataFrame:
     """Find benchmark passages (``item_id``, ``text``) in all documents (``doc_id``, ``text``).
 
     Returns, for each row of the documents, ``doc_id``, ``text``, ``n_words``,
     ``spans`` (the runs of words that any shared window covers: ``first`` word
-    and number of ``words``) and ``items``, the sorted ids whose windows occur.
+    and number of ``words``), ``items``, the sorted ids whose windows occur, and
+    ``carried``, a struct of the columns that ``carry`` names.
 
     Words are runs of letters a-z in either case, digits and characters beyond
     ASCII.  Null and empty texts have none, and such an item occurs nowhere.  An
@@ -154,7 +154,8 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     than ``BLOCK_WORDS`` words does so in parts, each in a further pass.
     """
     none = "cast(array() as array<struct<first:long,words:long>>) spans", "cast(array() as array<long>) items"
-    out = docs.select(docs["doc_id"].cast("long"), docs["text"]).selectExpr("doc_id", "text", "0L n_words", *none)
+    carried = F.struct(*(docs[c] for c in carry)) if carry else F.lit(None).cast("boolean")
+    out = docs.select(docs["doc_id"].cast("long"), docs["text"], carried.alias("carried")).selectExpr("doc_id", "text", "0L n_words", *none, "carried")
     held, size, passes = [], 0, 0
     for row in benchmark.select(benchmark["item_id"].cast("long"), benchmark["text"]).toLocalIterator():
         held.append((row[0], hashed(words((row[1] or "").encode()))))
