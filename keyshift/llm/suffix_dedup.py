@@ -8,7 +8,9 @@ mostly share their anchor; they make up a run.  Equal strings thus lie in runs
 with equal anchors:
 
 1. Runs are gathered by anchor.  A run whose text is the same as an earlier
-   one's is removed whole.  Runs without another of their anchor are done.
+   one's is removed whole.  Of others with the same anchor, those go on that may
+   have a string in common: each string covers one of four longer pieces around
+   the anchor, of which short hashes are compared.
 2. The remaining runs, which overlap others in part, are sorted by anchor and
    cut into shards of bounded size.  Each shard's suffix array and common
    prefixes show which strings are equal.
@@ -19,6 +21,7 @@ with equal anchors:
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,12 @@ RUN = 64
 HELD_BYTES, SHARD_BYTES = 2 << 20, 1 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 NO_ID = -(1 << 63)
+# Pieces around an anchor, and bits of the hash of each.
+SIDES, SIDE_BITS = 4, 15
+# A run whose anchor occurs in it several times, so that no place tells its strings.
+ANY_SIDE = -1
+# Runs of one anchor that a task compares at once; of more, all go on.
+HELD_RUNS = 1 << 20
 
 
 def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -53,10 +62,10 @@ def piece_hashes(text: np.ndarray) -> np.ndarray:
 
 
 def runs(text: np.ndarray, doc: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Start, number of strings, anchor and text hash of each run, in order."""
+    """Start, number of strings, anchor, text hash and side hashes of each run, in order."""
     n = len(text) - length + 1
     if n <= 0:
-        return (np.zeros(0, "i8"),) * 2 + (np.zeros(0, "u8"),) * 2
+        return (np.zeros(0, "i8"),) * 2 + (np.zeros(0, "u8"),) * 2 + (np.zeros(0, "i8"),)
     pieces = piece_hashes(text)
     lowest, size, window = pieces, 1, length - PIECE + 1
     while 2 * size <= window:
@@ -73,7 +82,73 @@ def runs(text: np.ndarray, doc: np.ndarray, length: int) -> tuple[np.ndarray, ..
     whole = count.astype("u8")
     for part in body(start) + body(start + count - 1):
         whole = mixed(whole, part)
-    return start, count, lowest[start], whole
+    return start, count, lowest[start], whole, sides(pieces, start, count, lowest[start], length)
+
+
+def sides(pieces: np.ndarray, start: np.ndarray, count: np.ndarray, anchor: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the pieces around each run's anchor that its strings cover; 0 for the others."""
+    window, times, place = length - PIECE + 1, np.zeros(len(start), "i8"), np.zeros(len(start), "i8")
+    for i in range(window + RUN - 1):
+        at = np.minimum(start + i, len(pieces) - 1)
+        hit = (pieces[at] == anchor) & (i < count + window - 1)
+        place[hit] = at[hit]
+        times += hit
+    found, step = np.zeros(len(start), "i8"), -(-window // SIDES)
+    for side in range(SIDES):
+        # Strings that start so many bytes before the anchor share the piece from the first to the last of them.
+        most, least = min(side * step + step, window) - 1, side * step
+        first, last = place - least, place - most + length - PIECE
+        middle = np.minimum(first + PIECE, last)
+        value = mixed(mixed(*(pieces[np.clip(x, 0, len(pieces) - 1)] for x in (first, middle))), pieces[np.clip(last, 0, len(pieces) - 1)])
+        touched = (place - start >= least) & (place - (start + count - 1) <= most)
+        found = found << SIDE_BITS | np.where(touched, (value >> np.uint64(64 - SIDE_BITS)).astype("i8") | 1, 0)
+    return np.where(times == 1, found, ANY_SIDE)
+
+
+def related(group: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Which runs may share a string with another of their group."""
+    _, group, size = np.unique(group, return_inverse=True, return_counts=True)
+    found = np.zeros(len(size), bool)
+    found[group[side == ANY_SIDE]] = True
+    found = found[group]
+    for i in range(SIDES):
+        value = side >> i * SIDE_BITS & (1 << SIDE_BITS) - 1
+        _, same, n = np.unique(group << SIDE_BITS | value, return_inverse=True, return_counts=True)
+        found |= (n[same] > 1) & (value > 0)
+    return found & (size[group] > 1)
+
+
+def judge(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Of runs sorted by anchor, text hash and place, keep the settled ones and those that go on."""
+    held: pa.RecordBatch | None = None
+    crowded = False  # whether earlier rows of the first anchor are gone already
+    for batch in chain(batches, [None]):
+        rows = batch if held is None else held if batch is None else pa.concat_batches([held, batch])
+        if rows is None or not rows.num_rows:
+            continue
+        anchor, whole, key, version, start = (rows.column(i).to_numpy() for i in range(5))
+        upto = rows.num_rows if batch is None else int(np.searchsorted(anchor, anchor[-1]))
+        full = upto == 0 and rows.num_rows > most
+        if upto == 0 and not full:
+            held = rows
+            continue
+        # Of a crowded anchor the last run stays, for the next ones to compare with.
+        upto = rows.num_rows if full else upto
+        same = np.append(False, (anchor[1:] == anchor[:-1]) & (whole[1:] == whole[:-1]))
+        first = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
+        settled = rows.column(7).to_numpy(zero_copy_only=False) | same & ((key != key[first]) | (version != version[first]) | (start != start[first]))
+        fresh = np.flatnonzero(~settled & ~same)
+        fresh = fresh[fresh < upto]
+        goes_on = np.zeros(len(same), bool)
+        goes_on[fresh] = related(anchor[fresh], rows.column(6).to_numpy()[fresh])
+        if full or crowded:
+            goes_on[fresh[anchor[fresh] == anchor[0]]] = True
+        keep = (settled | goes_on) & (np.arange(len(same)) < upto)
+        keep[0] &= not crowded
+        out = rows.filter(pa.array(keep))
+        yield pa.RecordBatch.from_arrays([*out.columns[:6], pa.array(settled[keep])], [*out.schema.names[:6], "settled"])
+        held = rows.slice(first[-1], 1) if full else rows.slice(upto)
+        crowded = full
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
@@ -94,13 +169,13 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         bodies = part.column(2).to_pylist()
         sizes = np.array([len(x) for x in bodies])
         first, doc = np.append(0, np.cumsum(sizes)), np.repeat(np.arange(len(sizes)), sizes)
-        start, count, anchor, whole = runs(np.frombuffer(b"".join(bodies), "u1"), doc, length)
+        start, count, anchor, whole, side = runs(np.frombuffer(b"".join(bodies), "u1"), doc, length)
         owner = doc[start] if len(start) else start
         key, version = (part.column(i).to_numpy() for i in (0, 1))
         # Rows of one document with the same text are one document.
         same = np.append(False, (key[1:] == key[:-1]) & (version[1:] == version[:-1]))
         fresh = ~same[owner]
-        start, count, anchor, whole, owner = (x[fresh] for x in (start, count, anchor, whole, owner))
+        start, count, anchor, whole, side, owner = (x[fresh] for x in (start, count, anchor, whole, side, owner))
         # Of equal runs found here, all but the first are settled, and neighbours among them joined.
         order = np.argsort(mixed(anchor, whole), kind="stable")
         equal = np.append(False, (anchor[order[1:]] == anchor[order[:-1]]) & (whole[order[1:]] == whole[order[:-1]]))[: len(order)]
@@ -116,18 +191,13 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         settled = np.arange(len(both)) >= len(new)
         # Settled rows have no need to meet others, and are spread by their place.
         anchor = np.where(settled, mixed(both.astype("u8"), anchor[both] + begin.astype("u8")), anchor[both])
-        columns = [anchor.view("i8"), whole[both].view("i8"), key[owner[both]], version[owner[both]], begin, stop, settled]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["anchor", "whole", *place, "end", "settled"])
-
-    found = docs.select("key", "version", "body").mapInArrow(scan, "anchor long, whole long, key long, version int, start long, end long, settled boolean")
-    equal, anchored = Window.partitionBy("anchor", "whole").orderBy(*place), Window.partitionBy("anchor")
-    found = (
-        found.repartition(shuffle_partitions(docs.sparkSession), "anchor")
-        .withColumn("settled", F.col("settled") | (F.rank().over(equal) > 1))
-        .withColumn("alone", F.min("whole").over(anchored) == F.max("whole").over(anchored))
-        .where("settled or not alone")
-    )
-    found = materialize(found.drop("alone"), "runs")
+        columns = [anchor.view("i8"), whole[both].view("i8"), key[owner[both]], version[owner[both]], begin, stop, side[both], settled]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["anchor", "whole", *place, "end", "side", "settled"])
+
+    run = "anchor long, whole long, key long, version int, start long, end long"
+    found = docs.select("key", "version", "body").mapInArrow(scan, f"{run}, side long, settled boolean")
+    found = found.repartition(shuffle_partitions(docs.sparkSession), "anchor").sortWithinPartitions("anchor", "whole", *place)
+    found = materialize(found.mapInArrow(lambda batches: judge(batches, HELD_RUNS), f"{run}, settled boolean"), "runs")
     body = F.substring("body", F.col("start").cast("int") + 1, (F.col("end") - F.col("start")).cast("int"))
     partial = found.where("not settled").join(docs, ["key", "version"]).select("anchor", "whole", *place, body.alias("body"))
     partial = materialize(partial, "runs").repartitionByRange("anchor", "whole").sortWithinPartitions("anchor", "whole")

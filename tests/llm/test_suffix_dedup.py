@@ -34,8 +34,10 @@ def plain(docs, length):
 
 
 @pytest.mark.parametrize("shard", [700, 1 << 20])
-@pytest.mark.parametrize("parts", [1, 6])
-def test_matches_all_strings(spark, monkeypatch, shard, parts):
+@pytest.mark.parametrize(("parts", "held"), [(1, 1 << 20), (6, 1 << 20), (6, 3)])
+def test_matches_all_strings(spark, monkeypatch, shard, parts, held):
+    monkeypatch.setattr(suffix_dedup, "HELD_RUNS", held)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10 if held == 3 else 10_000)
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", shard)
     monkeypatch.setattr(suffix_dedup, "HELD_BYTES", 5000)
     rnd = random.Random(4)
@@ -48,6 +50,7 @@ def test_matches_all_strings(spark, monkeypatch, shard, parts):
     found = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(parts)).collect()
     expected = plain([(t or "").encode() for t in docs], 100)
     assert {r.doc_id: (r.kept, len(r.spans)) for r in found} == {3 * i: x for i, x in enumerate(expected)}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert all(r.n_bytes == len(r.kept) + sum(s.end - s.start for s in r.spans) for r in found)
 
 
