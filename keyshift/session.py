@@ -17,6 +17,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 
+# Removes a query's shuffle files when it ends, not when its plan is collected as garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names; lineage is cut there.
@@ -51,11 +54,20 @@ def materialize(df, label: str = "stage"):
     This cuts the lineage of iterative plans (each round of a graph walk
     builds on the last) and pins non-deterministic results, at the cost of
     one write.  A lost executor then recomputes from the written files, not
-    from the start of the iteration.
+    from the start of the iteration.  The shuffle files behind it are removed as
+    soon as it is written.
     """
     import uuid
 
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/keyshift-{label}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
