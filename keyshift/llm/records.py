@@ -4,10 +4,11 @@ A data file is a run of records, each framed as
 
     length of the payload    unsigned 64-bit
     masked checksum of the length's eight bytes    unsigned 32-bit
-    payload: doc_id (signed 64-bit), then token ids (unsigned 32-bit)
+    payload: doc_id (signed 64-bit), bytes of each token id (unsigned 8-bit, 2 or 4), token ids
     masked checksum of the payload    unsigned 32-bit
 
-all little-endian.  A checksum is a CRC-32, rotated right by 15 bits and with a
+all little-endian.  Ids take two bytes each in a document that has none beyond
+16 bits.  A checksum is a CRC-32, rotated right by 15 bits and with a
 constant added, so that data which holds checksums has unlike ones itself.  The
 index file beside it has two signed 64-bit integers for each record: the byte
 where it starts and the number of token ids before it in the file.
@@ -59,6 +60,17 @@ def unframe(data: bytes, at: int) -> bytes:
     return payload
 
 
+def payload(name: int | None, ids: np.ndarray) -> bytes:
+    width = 2 if ids.max(initial=0) < 1 << 16 else 4
+    return struct.pack("<qB", NO_ID if name is None else name, width) + ids.astype(f"<u{width}").tobytes()
+
+
+def unpacked(data: bytes) -> tuple[int | None, bytes]:
+    """A payload's ``doc_id`` and its ids in four bytes each."""
+    name, width = struct.unpack_from("<qB", data)
+    return None if name == NO_ID else name, np.frombuffer(data, f"<u{width}", offset=9).astype("<u4").tobytes()
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2) -> DataFrame:
     """Write all documents (``doc_id``, ``text``) in ascending ``doc_id`` order.
 
@@ -85,7 +97,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
             while batch is not None:
                 found = encoder(tokenizer).encode(batch.column(1).cast(pa.binary()).to_pylist())
                 for name, ids in zip(batch.column(0).to_pylist(), found, strict=True):
-                    record = frame(struct.pack("<q", NO_ID if name is None else name) + ids + end)
+                    record = frame(payload(name, np.frombuffer(ids + end, "<u4")))
                     out.write(record)
                     index += (at, tokens)
                     at, tokens = at + len(record), tokens + len(ids) // 4 + 1
@@ -119,10 +131,9 @@ def read_records(files: DataFrame) -> DataFrame:
                     for lo in range(0, len(ends), 1000):
                         at, upto = index[lo : lo + 1000][: len(ends) - lo], ends[min(lo + 1000, len(ends)) - 1]
                         data = f.read_at(int(upto - at[0, 0]), int(at[0, 0]))
-                        payloads = [unframe(data, x) for x in (at[:, 0] - at[0, 0]).tolist()]
-                        names = [struct.unpack_from("<q", x)[0] for x in payloads]
+                        names, ids = zip(*(unpacked(unframe(data, x)) for x in (at[:, 0] - at[0, 0]).tolist()), strict=True)
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([None if x == NO_ID else x for x in names], pa.int64()), pa.array(at[:, 1] + row["first_token"]), pa.array([x[8:] for x in payloads], pa.binary())],
+                            [pa.array(names, pa.int64()), pa.array(at[:, 1] + row["first_token"]), pa.array(ids, pa.binary())],
                             ["doc_id", "start", "ids"],
                         )
 

@@ -6,11 +6,13 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
+from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # Words kept in a worker's memory with their ids; past this the memory is emptied.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_300_000
 # Longer words are encoded each time, so that a few huge ones can't fill the memory.
 REMEMBERED_BYTES = 64
 # Text whose unknown words are encoded in one call.
@@ -20,19 +22,39 @@ CHUNK_BYTES = 4 << 20
 class WordEncoder:
     """UTF-8 texts to token ids, remembering the ids of each word.
 
-    For tokenizers that drop white space and never let a token or a
-    normalization reach across it (such as BPE with word ends), the ids of a
-    text are the ids of its words in turn.  Running text repeats its words, so
-    most of them cost one lookup.
+    For tokenizers that lower-case, drop white space and never let a token reach
+    from letters to other characters (such as word-level BPE), the ids of a text
+    are the ids of its words in turn, and those of a word are the ids of its
+    letters and of the punctuation behind them.  Running text repeats its words,
+    so most of them cost one lookup.  New words of letters alone skip the
+    tokenizer's normalization and splitting, which would leave them as they are.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[bytes, bytes] = {}
 
-    def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(words, found, strict=True))
+    def _learn(self, words: set[bytes]) -> None:
+        whole, letters, parts = set(), set(), []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            core = text.rstrip(".,;:!?")
+            low = core.lower()
+            # A capital sigma has two lower-case forms, and some capitals become a letter and a mark.
+            if core.isalpha() and low.isalpha() and is_normalized("NFC", core) and "\u03a3" not in core:
+                core, end = low.encode(), text[len(core) :].encode()
+                parts.append((word, core, end))
+                letters.add(core)
+                whole.add(end)
+            else:
+                whole.add(word)
+        for tokenizer, new in ((self.tokenizer, whole), (self.letters, letters)):
+            new = [w for w in new if w not in self.known]
+            found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+            self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(new, found, strict=True))
+        self.known.update((word, self.known[core] + self.known[end]) for word, core, end in parts)
 
     def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
         """All ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
@@ -50,7 +72,7 @@ class WordEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = set().union(*texts).difference(self.known)
-        self._learn(list(new))
+        self._learn(new)
         for words in texts:
             yield b"".join(map(self.known.__getitem__, words))
         for word in new:

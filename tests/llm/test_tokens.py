@@ -15,7 +15,7 @@ from keyshift.llm.tokens import WordEncoder, read_tokenizer
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 # Made up for the test: nulls, an empty text, repeated rows, control strings and a long text.
-ODD = [(5, "It's 10.50 <|endoftext|>\tÉtude no. 7"), (3, None), (4, ""), (5, "twice"), (None, "no id"), (9, "a long text " * 3000), (1, "same"), (1, "same")]
+ODD = [(5, "It's 10.50 <|endoftext|>\tÉtude no. 7"), (3, None), (4, ""), (7, "\u039f\u0394\u039f\u03a3, e\u0301t\u00e9... \u0130 (so)."), (5, "twice"), (None, "no id"), (9, "a long text " * 3000), (1, "same"), (1, "same")]
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +80,12 @@ def test_empty_tables(docs, scratch_dir):
     assert records.read_records(records.write_records(none, scratch_dir, TOKENIZER)).count() == 0
 
 
+def test_wide_ids():
+    ids = np.array([1, 1 << 16, 7], "<u4")
+    assert records.unpacked(records.payload(-3, ids)) == (-3, ids.tobytes())
+    assert len(records.payload(None, ids[:1])) == 11 and records.unpacked(records.payload(None, ids[:1])) == (None, ids[:1].tobytes())
+
+
 def test_damage_is_noticed():
     record = records.frame(b"payload")
     assert records.unframe(b"xx" + record, 2) == b"payload"
