@@ -221,32 +221,19 @@ def approx_file_size_quantiles(
     )
 
 
-def approx_distinct_files(
-    spark: SparkSession, source_dir: str, rsd: float = 0.01, exact_below: int = 2000
-) -> DataFrame:
+def approx_distinct_files(spark: SparkSession, source_dir: str, log_size: int = 14) -> DataFrame:
     """Per owner model, an estimate of the distinct stored files its attachments name.
 
-    A HyperLogLog++ sketch per model (relative standard deviation ``rsd``)
-    keeps memory fixed per group; at the default 1% the estimate is within 5%
-    with overwhelming probability.  Models whose estimate is below
-    ``exact_below`` are counted exactly in a second pass restricted to them
-    (a semi-join on the few small models), so small counts carry no error.
+    A theta sketch per model keeps ``2**log_size`` hashes at most, so memory is
+    fixed per group.  Fewer files than that are counted exactly; beyond, the
+    error is under 5% with overwhelming probability.
     """
     src = load_source(spark, source_dir, ["ir_attachment"])
-    atts = src["ir_attachment"].filter(F.col("res_model").isNotNull()).select("res_model", "store_fname")
-    approx = atts.groupBy("res_model").agg(
+    # The sketch would skip an empty key, so every key gets a prefix.
+    key = F.concat(F.lit("/"), F.col("store_fname"))
+    return src["ir_attachment"].filter(F.col("res_model").isNotNull()).groupBy("res_model").agg(
         F.count(F.lit(1)).cast("long").alias("attachments"),
-        F.approx_count_distinct("store_fname", rsd).alias("_approx"),
-    )
-    small = approx.filter(F.col("_approx") < exact_below).select("res_model")
-    exact = (
-        atts.join(small, "res_model", "left_semi")
-        .groupBy("res_model")
-        .agg(F.count_distinct("store_fname").alias("_exact"))
-    )
-    return approx.join(exact, "res_model", "left").select(
-        "res_model", "attachments",
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("distinct_files"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(key, log_size)).cast("double").alias("distinct_files"),
     )
 
 

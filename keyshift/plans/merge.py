@@ -26,7 +26,8 @@ def merge_by_old_id(
 ) -> DataFrame:
     """``existing`` with ``incoming`` rows (no ``id`` column) merged in by ``old_id``.
 
-    Matching rows keep their id and take every incoming value; other incoming
+    Matching rows keep their id and the columns that ``incoming`` lacks, and
+    take every incoming value; other incoming
     rows are appended, numbered in ``order_by`` after the highest id; rows of
     ``existing`` without a match are unchanged.  If earlier reruns left copies
     of an old id, the lowest id is updated and no copy is added.  Merging the
@@ -37,6 +38,10 @@ def merge_by_old_id(
     updated = incoming.join(ids, incoming["old_id"] == ids["_old"]).withColumn("id", F.col("_id"))
     fresh = incoming.join(ids, incoming["old_id"] == ids["_old"], "left_anti")
     inserted = assign_ids(fresh, order_by, ["old_id"], start=highest_id(existing))
+    others = [c for c in cols if c not in incoming.columns and c != "id"]
+    if others:
+        had = existing.select(F.col("id").alias("_had"), *others)
+        updated = updated.join(had, updated["id"] == had["_had"])
     kept = existing.join(updated.select(F.col("id").alias("_uid")),
                          existing["id"] == F.col("_uid"), "left_anti")
     types = {f.name: f.dataType for f in existing.schema.fields}

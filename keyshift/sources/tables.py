@@ -57,11 +57,11 @@ def scan_source(
 ) -> DataFrame:
     """Read one Parquet extract ``{root}/{table}.parquet`` with its declared schema.
 
-    The schema is given to the reader, so no footer-reading job infers it;
-    a column whose stored type cannot be read as the declared one fails the
-    scan.
+    A declared column that the files lack is an error, as is one whose stored
+    type cannot be read as the declared one.
     """
     path = f"{root.rstrip('/')}/{table}.parquet"
+    conform(spark.read.parquet(path), table)
     df = spark.read.schema(SOURCE_SCHEMAS[table]).parquet(path)
     if columns is not None:
         df = df.select(*columns)

@@ -58,14 +58,15 @@ def _highest(df: DataFrame) -> int:
     return int(v) if v is not None else 0
 
 
-def read_source_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A source table arriving as Parquet files under ``folder``, oldest file first."""
-    return (
-        spark.readStream.schema(SOURCE_SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(folder)
-    )
+def read_source_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A source table arriving as Parquet files under ``folder``, oldest file first.
+
+    A batch takes all files that are there, or up to ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def stream_contracts(
