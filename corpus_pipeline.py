@@ -29,7 +29,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     groups = simhash.near_duplicates(docs, shingle=3, distance=3)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.select(COLUMNS).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    named = docs.select(COLUMNS).join(first, "doc_id", "left_semi")
+    # Whole texts are only compared where ids repeat at all.
+    if groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").take(1):
+        named = named.dropDuplicates(["doc_id", "text"])
     return named.union(docs.select(COLUMNS).where("doc_id is null"))
 
 
