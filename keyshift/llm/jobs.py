@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyshift.llm import decontaminate, packing, records, simhash, suffix_dedup, topk, toxicity, warc
+from keyshift.llm import decontaminate, packing, quality, records, simhash, suffix_dedup, topk, toxicity, warc
 from keyshift.llm.files import new_folder
 
 # From this score on, a document counts as toxic.
@@ -84,3 +84,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the passages that occur earlier."""
     found = suffix_dedup.remove_repeats(table(spark, folder, "documents"), length=100)
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for quality, by a model of the labels that aren't held out."""
+    docs = table(spark, folder, "documents")
+    model = quality.co_train(docs, table(spark, folder, "labels").where(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality.score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
