@@ -1,20 +1,21 @@
 """Ready-to-run migration jobs over a folder of source extracts.
 
 Each job takes a SparkSession and the folder holding the source tables as
-Parquet (``<folder>/<table>.parquet``), runs against a fresh in-memory target
-and returns its result as a DataFrame.  Stages that a job depends on run
-first, as they would in a full migration; nothing is written to storage
-except the tables of the prerequisite stages and the narrow tables that pin
-new ids, both under the checkpoint folder.
-For a migration that writes snapshots, see ``keyshift.plans.runner``.
+Parquet (``<folder>/<table>.parquet``).  It runs the stages that it depends on
+and then its own into a fresh target under the checkpoint folder, and returns
+the rows of its stage as the target holds them.  Rows that it reported instead
+of loading are in the target's reject table.  To migrate into a lasting target,
+see ``keyshift.plans.runner``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyshift.plans import stages as st
-from keyshift.plans.target import fresh_target
+from keyshift.plans.runner import open_run
+from keyshift.plans.target import SEED_IDS, fresh_target
 from keyshift.session import materialize
 from keyshift.sources.tables import load_source
 
@@ -37,6 +38,9 @@ PREREQUISITES: dict[str, tuple[str, ...]] = {
     ),
 }
 
+# Stages whose result includes the seed rows.
+UPDATES = ("migrate_company", "migrate_company_partner", "migrate_employee_photos")
+
 
 def prepare(
     spark: SparkSession,
@@ -61,75 +65,78 @@ def prepare(
     return source, target, results
 
 
-def run_stage(
-    spark: SparkSession, source_dir: str, stage: str, cfg: st.MigrationConfig | None = None
-) -> st.StageResult:
-    """Run one stage after its prerequisites on a fresh target."""
-    cfg = cfg or st.MigrationConfig()
-    source, target, _ = prepare(spark, source_dir, PREREQUISITES[stage], cfg)
-    return st.STAGES[stage](source, target, cfg)
+def run_stage(spark: SparkSession, source_dir: str, stage: str, target_root: str | None = None) -> DataFrame:
+    """Run one stage after its prerequisites into a target; its rows, read back from there."""
+    run = open_run(spark, source_dir, target_root)
+    for name in (*PREREQUISITES[stage], stage):
+        result = run.run_stage(name)
+    (table,) = result.tables
+    rows = run.table(table)
+    if stage not in UPDATES:
+        rows = rows.filter(~F.col("id").isin(*SEED_IDS.get(table, ())))
+    return rows.select(result.output.columns)
 
 
 def migrate_company(spark: SparkSession, source_dir: str) -> DataFrame:
     """Target company 1 after copying source company 1's name, email and phone."""
-    return run_stage(spark, source_dir, "migrate_company").output
+    return run_stage(spark, source_dir, "migrate_company")
 
 
 def migrate_company_partner(spark: SparkSession, source_dir: str) -> DataFrame:
     """Target partner 1 after copying the twelve fields of source partner 1."""
-    return run_stage(spark, source_dir, "migrate_company_partner").output
+    return run_stage(spark, source_dir, "migrate_company_partner")
 
 
 def migrate_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Jobs of company 1 and of no company, loaded as company 1 with new ids."""
-    return run_stage(spark, source_dir, "migrate_jobs").output
+    return run_stage(spark, source_dir, "migrate_jobs")
 
 
 def migrate_departments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Departments past the seed ids (and shared ones), loaded without links."""
-    return run_stage(spark, source_dir, "migrate_departments").output
+    return run_stage(spark, source_dir, "migrate_departments")
 
 
 def migrate_employees(spark: SparkSession, source_dir: str) -> DataFrame:
     """Company 1 employees with new ids, renamed fields and translated department and job."""
-    return run_stage(spark, source_dir, "migrate_employees").output
+    return run_stage(spark, source_dir, "migrate_employees")
 
 
 def relink_departments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Manager and parent of every migrated department, translated to new ids."""
-    return run_stage(spark, source_dir, "relink_departments").output
+    return run_stage(spark, source_dir, "relink_departments")
 
 
 def relink_employees(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coach and manager of every migrated employee, translated to new ids."""
-    return run_stage(spark, source_dir, "relink_employees").output
+    return run_stage(spark, source_dir, "relink_employees")
 
 
 def migrate_emergency_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Named emergency contacts of migrated employees, linked by new employee id."""
-    return run_stage(spark, source_dir, "migrate_emergency_contacts").output
+    return run_stage(spark, source_dir, "migrate_emergency_contacts")
 
 
 def migrate_employee_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Named referees of migrated employees, linked by new employee id."""
-    return run_stage(spark, source_dir, "migrate_employee_references").output
+    return run_stage(spark, source_dir, "migrate_employee_references")
 
 
 def migrate_employee_photos(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every target employee with the photo taken from its first image attachment."""
-    return run_stage(spark, source_dir, "migrate_employee_photos").output
+    return run_stage(spark, source_dir, "migrate_employee_photos")
 
 
 def migrate_employee_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """One target document per readable document attachment of migrated employees."""
-    return run_stage(spark, source_dir, "migrate_employee_documents").output
+    return run_stage(spark, source_dir, "migrate_employee_documents")
 
 
 def migrate_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Company 1 contracts of migrated employees, converted and remapped."""
-    return run_stage(spark, source_dir, "migrate_contracts").output
+    return run_stage(spark, source_dir, "migrate_contracts")
 
 
 def migrate_contract_attachments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readable attachments of migrated contracts, with wrapped base64 content."""
-    return run_stage(spark, source_dir, "migrate_contract_attachments").output
+    return run_stage(spark, source_dir, "migrate_contract_attachments")

@@ -1,33 +1,34 @@
-"""Running a whole migration into a target folder, stage by stage.
+"""Running a migration into a target folder, stage by stage.
 
-``MigrationRun`` runs the stages in dependency order against a target held as
+``MigrationRun`` runs stages in dependency order against a target held as
 Parquet snapshots under ``target_root``:
 
 * every table a stage writes becomes a new snapshot folder
-  ``<table>/v<seq>``, and the next stage reads it back, so each stage's plan
-  starts from materialized data rather than from the whole lineage;
-* source tables whose repeated rows are removed by a shuffle are
-  de-duplicated once into ``_source/<table>``;
-* each stage's reported rows go to ``_rejects/<stage>/v<seq>``; the outcome
-  counts of the latest run of every stage go to ``_report/v<seq>`` once the
-  run ends;
-* a small manifest ``_manifest`` records the current snapshot of every table,
-  the reject tables and the report;
+  ``<table>/v<seq>-<id>``, and the next stage reads it back, so each stage's
+  plan starts from materialized data rather than from the whole lineage;
+* the reported rows of all stages are one table, ``rejects``, and their outcome
+  counts another, ``report``, both kept as snapshots too;
+* after each stage, a new version of the ``manifest`` records the current
+  snapshots, the counts, the stages done and where a load stopped.  A later
+  process that opens the folder goes on from the last version;
 * a failing stage raises before anything of it becomes current, leaving every
-  earlier snapshot intact;
+  earlier snapshot intact, and a load that stops at a refused row ends the run;
 * rerunning an appending stage replaces the rows it created before (the
   table restarts from its seed rows), so reruns never duplicate rows or
   change ids.
 
-Nothing is overwritten in place: snapshots are only ever added.
+Nothing is overwritten in place: snapshots are only ever added.  One process at
+a time may write to a target; a second one fails as it records its stage.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +36,6 @@ from pyspark.sql import types as T
 from keyshift.plans import stages as st
 from keyshift.plans.target import SEED_IDS, TARGET_SCHEMAS, TARGET_TABLES, fresh_target
 from keyshift.session import checkpoint_dir
-from keyshift.sources.schemas import KEYS
 from keyshift.sources.tables import load_source
 
 REJECT_SCHEMA = T.StructType([
@@ -50,6 +50,10 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
 ])
 
+MANIFEST_SCHEMA = """
+    current map<string, string>, counts array<struct<stage: string, outcome: string, rows: bigint>>,
+    stopped map<string, bigint>, history array<string>"""
+
 # Stages whose results later stages read, for choosing what a rerun repeats.
 DEPENDENTS: dict[str, tuple[str, ...]] = {
     "migrate_jobs": ("migrate_employees", "migrate_contracts"),
@@ -69,7 +73,10 @@ def default_target_root(spark: SparkSession) -> str:
 
 
 class MigrationRun:
-    """One migration into ``target_root`` from ``source`` tables."""
+    """One migration into ``target_root`` from ``source`` tables.
+
+    A folder that already holds a target is opened as its last stage left it.
+    """
 
     def __init__(
         self,
@@ -77,36 +84,51 @@ class MigrationRun:
         source: dict[str, DataFrame],
         target_root: str | None = None,
         cfg: st.MigrationConfig | None = None,
-        pin_sources: bool = True,
     ):
         self.spark = spark
         self.root = (target_root or default_target_root(spark)).rstrip("/")
-        # Tables whose repeats are removed by a shuffle are de-duplicated once
-        # and pinned, not again in every stage that reads them.
-        self.source = dict(source)
-        for t, df in source.items():
-            if pin_sources and KEYS.get(t, ("", ""))[1] == "copies":
-                path = f"{self.root}/_source/{t}"
-                df.write.parquet(path)
-                self.source[t] = self.spark.read.schema(df.schema).parquet(path)
+        self.source = source
         self.cfg = cfg or st.MigrationConfig()
-        self.seq = 0
         self.seeds = fresh_target(spark)
+        self.version = 0
         self.current: dict[str, str] = {}
-        self.rejects_at: dict[str, str] = {}
-        self.outcome_plans: dict[str, object] = {}
-        self.report_at: str | None = None
+        self.counts: dict[str, dict[str, int]] = {}
         self.stopped_at: dict[str, int] = {}
         self.history: list[str] = []
+        if target_root is not None:
+            self._reopen()
 
     # ---------------------------------------------------------------- storage
 
-    def _next(self) -> int:
-        self.seq += 1
-        return self.seq
+    def _reopen(self) -> None:
+        """Take up the state that the manifest's last version holds, if there is one."""
+        schema = f"{MANIFEST_SCHEMA}, version int"
+        try:
+            last = self.spark.read.schema(schema).json(f"{self.root}/manifest").orderBy(F.desc("version")).first()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        if last is not None:
+            self.version = last.version
+            self.current, self.stopped_at, self.history = dict(last.current), dict(last.stopped), list(last.history)
+            for r in last.counts:
+                self.counts.setdefault(r.stage, {})[r.outcome] = r.rows
+
+    def _count_rows(self) -> list[tuple[str, str, int]]:
+        return [(s, o, n) for s in st.STAGE_ORDER for o, n in self.counts.get(s, {}).items()]
+
+    def _record(self) -> None:
+        """Write the manifest's next version."""
+        self.version += 1
+        row = (self.current, self._count_rows(), self.stopped_at, self.history)
+        self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.json(
+            f"{self.root}/manifest/version={self.version:06d}"
+        )
 
     def _write(self, df: DataFrame, table: str) -> str:
-        path = f"{self.root}/{table}/v{self._next():06d}"
+        # A process that died may have left a snapshot of this version behind.
+        path = f"{self.root}/{table}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(path)
         return path
 
@@ -121,60 +143,56 @@ class MigrationRun:
 
     # ---------------------------------------------------------------- running
 
-    def run_stage(self, name: str) -> st.StageResult:
+    def run_stage(self, name: str, resume: bool = False) -> st.StageResult:
         """Run one stage on the current target and make its snapshots current.
 
         An appending stage starts from its table's seed rows, replacing what
         an earlier run of it created; a resumed load keeps the rows loaded
-        before it stopped.
+        before it stopped, and adds to their counts.
         """
+        cfg = replace(self.cfg, resume=(resume or self.cfg.resume) and name in st.RESUMABLE)
         target = self.tables()
         appended = st.APPENDS.get(name)
-        if appended is not None and not (self.cfg.resume and name in st.RESUMABLE):
-            seeds = SEED_IDS.get(appended, ())
-            target[appended] = target[appended].filter(F.col("id").isin(*seeds)) if seeds else (
-                target[appended].limit(0)
-            )
-        result = st.STAGES[name](self.source, target, self.cfg)
+        if appended is not None and not cfg.resume:
+            target[appended] = target[appended].filter(F.col("id").isin(*SEED_IDS.get(appended, ())))
+        result = st.STAGES[name](self.source, target, cfg)
         written = {t: self._write(df, t) for t, df in result.tables.items()}
-        self.rejects_at.pop(name, None)
-        if result.rejects is not None:
-            rej_path = f"{self.root}/_rejects/{name}/v{self._next():06d}"
-            result.rejects.write.parquet(rej_path)
-            self.rejects_at[name] = rej_path
-        self.current.update(written)
-        self.outcome_plans[name] = result.outcomes
-        self.report_at = None
+        if result.rejects is not None or name in self.history and "rejects" in self.current:
+            rejects = self.rejects().filter(F.col("stage") != name)
+            if result.rejects is not None:
+                rejects = rejects.unionByName(result.rejects.distinct())
+            written["rejects"] = self._write(rejects, "rejects")
+        counts = {r.outcome: r.rows for r in result.outcomes().collect()}
+        if cfg.resume:
+            for kind, n in self.counts.get(name, {}).items():
+                if kind not in ("selected", "dropped", "rejected"):
+                    counts[kind] = counts.get(kind, 0) + n
+        self.current |= written
+        self.counts[name] = counts
+        self.stopped_at.pop(name, None)
         if result.stopped_at is not None:
             self.stopped_at[name] = result.stopped_at
         self.history.append(name)
+        self._record()
         return result
 
-    def finish(self) -> MigrationRun:
-        """Write the outcome report, snapshots of untouched tables and the manifest."""
-        for t in TARGET_TABLES:
-            if t not in self.current:
-                self.current[t] = self._write(self.seeds[t], t)
-        plans = [self.outcome_plans[s]() for s in st.STAGE_ORDER if s in self.outcome_plans]
-        path = f"{self.root}/_report/v{self._next():06d}"
-        (reduce(DataFrame.unionByName, plans) if plans else self.spark.createDataFrame([], REPORT_SCHEMA)
-         ).write.parquet(path)
-        self.report_at = path
-        rows = [(t, p) for t, p in sorted(self.current.items())]
-        rows += [(f"_rejects/{s}", p) for s, p in sorted(self.rejects_at.items())]
-        rows.append(("_report", path))
-        (
-            self.spark.createDataFrame(rows, "table string, path string")
-            .coalesce(1)
-            .write.mode("overwrite")
-            .json(f"{self.root}/_manifest")
-        )
-        return self
+    def run(self, stages: Iterable[str] = st.STAGE_ORDER, resume: bool = False) -> MigrationRun:
+        """Run ``stages`` in order, up to a load that stops at a refused row.
 
-    def run(self, stages: Iterable[str] = st.STAGE_ORDER) -> MigrationRun:
+        With ``resume``, stages that an earlier run completed are left out and a
+        load that stopped goes on after its last row.
+        """
         for name in stages:
-            self.run_stage(name)
-        return self.finish()
+            stopped = name in self.stopped_at
+            if resume and name in self.history and not stopped:
+                continue
+            self.run_stage(name, resume=resume and stopped)
+            if name in self.stopped_at:
+                break
+        counts = self.spark.createDataFrame(self._count_rows(), REPORT_SCHEMA)
+        self.current["report"] = self._write(counts.coalesce(1), "report")
+        self._record()
+        return self
 
     def rerun(self, stages: Iterable[str]) -> MigrationRun:
         """Run ``stages`` again, then every stage that reads their results, in order."""
@@ -200,16 +218,13 @@ class MigrationRun:
 
     def report(self) -> DataFrame:
         """Outcome counts of the latest run of every stage, zero counts omitted."""
-        if self.report_at is None:
-            self.finish()
-        return self.spark.read.schema(REPORT_SCHEMA).parquet(self.report_at).filter(F.col("rows") > 0)
+        return self.spark.createDataFrame([r for r in self._count_rows() if r[2]], REPORT_SCHEMA)
 
     def rejects(self) -> DataFrame:
         """Every row reported instead of loaded: stage, source table, source key, reason."""
-        paths = [self.rejects_at[s] for s in st.STAGE_ORDER if s in self.rejects_at]
-        if not paths:
+        if "rejects" not in self.current:
             return self.spark.createDataFrame([], REJECT_SCHEMA)
-        return self.spark.read.schema(REJECT_SCHEMA).parquet(*paths).distinct()
+        return self.spark.read.schema(REJECT_SCHEMA).parquet(self.current["rejects"])
 
 
 def open_run(spark: SparkSession, source_dir: str, target_root: str | None = None) -> MigrationRun:
@@ -305,32 +320,18 @@ def migrate_org_setup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def migrate_employee_children(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Emergency contacts and referees of migrated employees in one job, with counts.
+    """Load emergency contacts and referees of migrated employees in one job, with counts.
 
     Per target table: loaded (rows added), dropped (named rows whose employee
     was not migrated) and unnamed (rows skipped for a NULL name).
     """
-    from keyshift.plans.jobs import prepare
-
-    source, target, _ = prepare(
-        spark, source_dir, ("migrate_jobs", "migrate_departments", "migrate_employees")
-    )
-    cfg = st.MigrationConfig()
-    contacts = st.migrate_emergency_contacts(source, target, cfg)
-    refs = st.migrate_employee_references(source, {**target, **contacts.tables}, cfg)
-
-    def counts(res: st.StageResult, table: str) -> list[DataFrame]:
-        parts = {"loaded": res.output, "dropped": res.extra["dropped"], "unnamed": res.extra["unnamed"]}
-        return [
-            df.agg(F.count(F.lit(1)).alias("n")).select(
-                F.lit(table).alias("target_table"), F.lit(kind).alias("kind"), "n"
-            )
-            for kind, df in parts.items()
-        ]
-
-    rows = reduce(DataFrame.unionByName,
-                  counts(contacts, "emergency_contact") + counts(refs, "employee_reference"))
-    wide = rows.groupBy("target_table").pivot("kind", ["loaded", "dropped", "unnamed"]).agg(F.sum("n"))
-    return wide.select(
-        "target_table", *[F.col(c).cast("long").alias(c) for c in ("loaded", "dropped", "unnamed")]
-    )
+    run = open_run(spark, source_dir).run(("migrate_jobs", "migrate_departments", "migrate_employees"))
+    rows = []
+    for stage in ("migrate_emergency_contacts", "migrate_employee_references"):
+        result = run.run_stage(stage)
+        loaded, dropped = (F.lit(run.counts[stage][kind]).cast("long") for kind in ("loaded", "dropped"))
+        rows.append(result.extra["unnamed"].agg(F.count(F.lit(1)).alias("unnamed")).select(
+            F.lit(st.APPENDS[stage]).alias("target_table"), loaded.alias("loaded"),
+            dropped.alias("dropped"), "unnamed",
+        ))
+    return reduce(DataFrame.unionByName, rows)

@@ -36,16 +36,12 @@ def conform(df: DataFrame, table: str, columns: Iterable[str] | None = None) ->
 
 
 def drop_repeats(df: DataFrame, table: str) -> DataFrame:
-    """Remove exact repeated rows, using the table's key policy.
+    """Remove exact repeated rows of the tables that may have them.
 
-    Tables whose rows are promised unique per key are returned as they are;
-    tables whose repeated keys are exact copies keep one row per key, which is
-    a single partial-aggregated shuffle on the key rather than on every column.
+    Whole rows are compared, not keys alone, so that a later selection on any
+    column moves below the removal and into the scan.
     """
-    key, policy = KEYS[table]
-    if policy == "copies" and key in df.columns:
-        return df.dropDuplicates([key])
-    return df
+    return df.dropDuplicates() if KEYS[table][1] == "copies" else df
 
 
 def scan_source(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keyshift.plans import audits, runner
 from keyshift.plans import stages as st
 from keyshift.plans.jobs import migrate_employees, prepare
-from keyshift.plans.target import EMPLOYEE_COLUMNS
+from keyshift.plans.target import EMPLOYEE_COLUMNS, TARGET_TABLES
 from keyshift.sources.blobs import read_blobs
 from keyshift.sources.ingest import ingest_source_tables
 from keyshift.sources.tables import load_source
@@ -129,6 +129,32 @@ def test_failed_stage_keeps_earlier_snapshots(spark, sf001, scratch_dir):
     assert run.table("res_company").count() == 1
 
 
+def test_a_later_run_goes_on_where_a_load_stopped(spark, sf001, scratch_dir):
+    once = runner.open_run(spark, sf001, f"{scratch_dir}/once").run()
+    root = f"{scratch_dir}/target"
+    # Made-up marks for employees that the target refuses.
+    marks = st.MigrationConfig(failures={"migrate_employees": F.when(F.col("id") % 7 == 0, F.lit("refused"))})
+    first = runner.MigrationRun(spark, load_source(spark, sf001), root, marks).run()
+    assert first.history[-1] == "migrate_employees" and first.table("hr_contract").count() == 0
+
+    second = runner.open_run(spark, sf001, root)
+    assert second.stopped_at == first.stopped_at != {}
+    assert [r.reason for r in second.rejects().collect()] == ["refused"]
+    assert second.table("hr_job").count() == once.table("hr_job").count()
+    second.run(resume=True)
+
+    third = runner.open_run(spark, sf001, root)
+    assert not third.stopped_at and third.history.count("migrate_jobs") == 1
+    for t in TARGET_TABLES:
+        a, b = once.table(t), third.table(t)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, t
+    assert sorted(third.report().collect()) == sorted(once.report().collect())
+    assert sorted(third.rejects().collect()) == sorted(once.rejects().collect())
+    # A stage that runs again in yet another process replaces what it loaded.
+    third.run(["migrate_jobs"])
+    assert runner.open_run(spark, sf001, root).table("hr_job").count() == once.table("hr_job").count()
+
+
 def test_rerun_and_resume_give_the_single_run_tables(spark, sf01, scratch_dir):
     once = runner.open_run(spark, sf01, f"{scratch_dir}/once").run()
     twice = runner.open_run(spark, sf01, f"{scratch_dir}/twice").run()
