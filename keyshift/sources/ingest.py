@@ -9,10 +9,10 @@ Each extract is read as delivered and checked against its declared schema
   row of that key is quarantined);
 * extra copies of an exactly repeated row are removed, one copy kept.
 
-Per key, rows are reduced with ``min``/``max`` of the whole row as a struct:
-equal bounds mean all rows of the key are copies.  That is one partially
-aggregated shuffle per table; a key repeated millions of times is collapsed
-on each partition before it moves.  Values are never trimmed or normalized.
+A value fits its type if the conversion keeps it as it is: 7.5 and " 8 " are no
+whole numbers.  Rows are compared by a hash, one per key after partial
+aggregation, so file contents stay where they are; only rows whose key repeats
+move as a whole.  Quarantined rows are written as they were delivered.
 """
 
 from __future__ import annotations
@@ -20,78 +20,83 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from keyshift.session import checkpoint_dir
+from keyshift.session import checkpoint_dir, materialize
 from keyshift.sources.schemas import KEYS, SOURCE_SCHEMAS, SOURCE_TABLES
 
 QUARANTINE_COLUMNS = ("table_name", "reason", "key", "row_json")
 
 
+def misfit(value: Column, delivered: T.DataType, declared: T.DataType) -> Column:
+    """Whether converting a delivered value to its declared type fails or changes it."""
+    if delivered == declared:
+        return F.lit(False)
+    converted = value.try_cast(declared)
+    if not isinstance(delivered, T.StringType):
+        changed = ~converted.try_cast(delivered).eqNullSafe(value)
+    else:
+        changed = value.rlike(r"^\s|\s$")
+        if isinstance(declared, T.DecimalType):
+            exact = T.DecimalType(38, 18)
+            changed = changed | ~converted.cast(exact).eqNullSafe(value.try_cast(exact))
+    return value.isNotNull() & (converted.isNull() | changed)
+
+
 def check_table(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(kept rows, quarantined rows, counts) for one delivered extract."""
     schema = SOURCE_SCHEMAS[table]
     key, _ = KEYS[table]
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    names = schema.fieldNames()
+    missing = [n for n in names if n not in raw.columns]
     if missing:
         raise ValueError(f"extract {table!r} lacks declared columns {missing}")
-    names = schema.fieldNames()
-    typed = []
-    misfit = F.lit(False)
-    for f in schema.fields:
-        src = raw[f.name]
-        if raw.schema[f.name].dataType == f.dataType:
-            typed.append(src.alias(f.name))
-        else:
-            cast = F.try_cast(src, f.dataType) if hasattr(F, "try_cast") else src.try_cast(f.dataType)
-            typed.append(cast.alias(f.name))
-            misfit = misfit | (src.isNotNull() & cast.isNull())
-    # A key that is NULL as delivered is a missing key; one that only fails
-    # its cast is a type mismatch.
-    reason = (
-        F.when(F.col("_raw_key_null"), F.lit("null_key"))
-        .when(F.col("_misfit"), F.lit("type_mismatch"))
+    delivered = {n: raw.schema[n].dataType for n in names}
+    bad = {f.name: misfit(raw[f.name], delivered[f.name], f.dataType) for f in schema.fields}
+    text = [
+        (F.sha2(raw[n], 256) if isinstance(delivered[n], T.BinaryType) else raw[n].cast("string")).alias(n)
+        for n in names
+    ]
+    own_key = F.when(bad[key], raw[key].cast("string")).otherwise(
+        raw[key].try_cast(schema[key].dataType).cast("string")
     )
-    rows = (
-        raw.select(*typed, misfit.alias("_misfit"), raw[key].isNull().alias("_raw_key_null"))
-        .withColumn("_reason", reason)
-        .drop("_misfit", "_raw_key_null")
+    rows = raw.select(
+        *[raw[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields],
+        F.struct(*[raw[n] for n in names]).alias("_delivered"),
+        F.sha2(F.to_json(F.struct(*text)), 256).alias("_hash"),
+        own_key.alias("_key"),
+        F.when(raw[key].isNull(), F.lit("null_key"))
+        .when(reduce(Column.__or__, bad.values()), F.lit("type_mismatch")).alias("_reason"),
     )
-    good = rows.filter(F.col("_reason").isNull()).drop("_reason")
-    bad = rows.filter(F.col("_reason").isNotNull())
-
-    whole = F.struct(*[F.col(n) for n in names])
-    per_key = good.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(whole).alias("_lo"), F.max(whole).alias("_hi")
-    ).withColumn("_conflict", ~F.col("_lo").eqNullSafe(F.col("_hi")))
-    kept = per_key.filter(~F.col("_conflict")).select("_lo.*")
-    conflicting = good.join(per_key.filter("_conflict").select(key), key, "left_semi").withColumn(
+    per_key = materialize(rows.groupBy("_key").agg(
+        F.count(F.lit(1)).alias("_n"),
+        (F.min("_hash") != F.max("_hash")).alias("_conflict"),
+        (F.count("_reason") > 0).alias("_bad"),
+    ), "keys")
+    # Written on their own, so that Spark knows how few they are when it plans the joins.
+    repeated = materialize(per_key.filter("_n > 1 AND _key IS NOT NULL").select("_key", "_conflict"), "keys")
+
+    good = rows.filter(F.col("_reason").isNull())
+    copies = good.join(repeated.filter("NOT _conflict"), "_key", "left_semi").dropDuplicates(["_key"])
+    kept = good.join(repeated, "_key", "left_anti").select(names).unionByName(copies.select(names))
+    conflicting = good.join(repeated.filter("_conflict"), "_key", "left_semi").withColumn(
         "_reason", F.lit("conflicting_key")
     )
-    quarantined = bad.unionByName(conflicting).select(
+    quarantined = rows.filter(F.col("_reason").isNotNull()).unionByName(conflicting.select(rows.columns)).select(
         F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
-        F.col(key).cast("string").alias("key"),
-        F.to_json(F.struct(*[F.col(n) for n in names])).alias("row_json"),
-    )
-    stats = per_key.agg(
-        F.count(F.when(~F.col("_conflict"), F.lit(1))).alias("kept"),
-        F.sum(F.when(~F.col("_conflict"), F.col("_n") - 1)).alias("repeated"),
-        F.sum(F.when(F.col("_conflict"), F.col("_n"))).alias("conflicting"),
+        F.col(f"_delivered.{key}").cast("string").alias("key"), F.to_json("_delivered").alias("row_json"),
     )
-    read = rows.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.col("_reason")).alias("bad"),
+    settled = F.col("_key").isNotNull() & ~F.col("_conflict") & ~F.col("_bad")
+    counts = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows_read"),
+        F.count(F.when(settled, F.lit(1))).alias("rows_kept"),
+        F.coalesce(F.sum(F.when(settled, F.col("_n") - 1)), F.lit(0)).alias("rows_repeated"),
+    ).select(
+        F.lit(table).alias("table_name"), "rows_read", "rows_kept", "rows_repeated",
+        (F.col("rows_read") - F.col("rows_kept") - F.col("rows_repeated")).alias("rows_quarantined"),
     )
-    counts = reduce(DataFrame.unionByName, [
-        read.select(F.lit("rows_read").alias("m"), F.col("rows_read").cast("long").alias("v")),
-        stats.select(F.lit("rows_kept").alias("m"), F.col("kept").cast("long").alias("v")),
-        stats.select(F.lit("rows_repeated").alias("m"),
-                     F.coalesce("repeated", F.lit(0)).cast("long").alias("v")),
-        read.select(F.lit("bad").alias("m"), F.col("bad").cast("long").alias("v")),
-        stats.select(F.lit("conflicting").alias("m"),
-                     F.coalesce("conflicting", F.lit(0)).cast("long").alias("v")),
-    ]).select(F.lit(table).alias("table_name"), "m", "v")
     return kept, quarantined, counts
 
 
@@ -114,11 +119,4 @@ def ingest_source_tables(
         all_quarantine.append(quarantined)
         all_counts.append(counts)
     reduce(DataFrame.unionByName, all_quarantine).write.parquet(f"{out}/_quarantine")
-    long = reduce(DataFrame.unionByName, all_counts)
-    wide = long.groupBy("table_name").pivot(
-        "m", ["rows_read", "rows_kept", "rows_repeated", "bad", "conflicting"]
-    ).agg(F.sum("v"))
-    return wide.select(
-        "table_name", "rows_read", "rows_kept", "rows_repeated",
-        (F.col("bad") + F.col("conflicting")).cast("long").alias("rows_quarantined"),
-    )
+    return reduce(DataFrame.unionByName, all_counts)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 
@@ -14,7 +15,8 @@ from keyshift.plans import stages as st
 from keyshift.plans.jobs import migrate_employees, prepare
 from keyshift.plans.target import EMPLOYEE_COLUMNS, TARGET_TABLES
 from keyshift.sources.blobs import read_blobs
-from keyshift.sources.ingest import ingest_source_tables
+from keyshift.sources.ingest import check_table, ingest_source_tables
+from keyshift.sources.schemas import SOURCE_SCHEMAS
 from keyshift.sources.tables import load_source
 
 
@@ -85,6 +87,23 @@ def test_ingest_counts_balance_and_quarantine(spark, odd, scratch_dir):
         "conflicting_key", "conflicting_key", "null_key", "type_mismatch"]
 
 
+def test_ingest_keeps_only_values_that_fit_as_delivered(spark):
+    # A made-up delivery: whole numbers with a fraction or blanks, and a bad row beside a good one of its key.
+    rows = [("1", "Clerk", 1.0), (" 8 ", "Cook", 1.0), ("7", "Nurse", 7.5), ("5", "Guard", 1.0), ("5", "Guard", 1.5),
+            ("6", "Driver", None), ("6", "Driver", None), (None, "Baker", 1.0), (None, "Baker", 1.0)]
+    raw = spark.createDataFrame(rows, "id string, name string, company_id double")
+    kept, quarantined, counts = check_table(raw.select("*", *(
+        F.lit(None).cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMAS["hr_job"].fields if f.name not in raw.columns
+    )), "hr_job")
+    assert sorted((r.id, r.name, r.company_id) for r in kept.collect()) == [(1, "Clerk", 1), (6, "Driver", None)]
+    found = sorted((r.reason, r.key or "", json.loads(r.row_json).get("company_id")) for r in quarantined.collect())
+    assert found == [
+        ("conflicting_key", "5", 1.0), ("null_key", "", 1.0), ("null_key", "", 1.0),
+        ("type_mismatch", " 8 ", 1.0), ("type_mismatch", "5", 1.5), ("type_mismatch", "7", 7.5),
+    ]
+    assert tuple(counts.first()) == ("hr_job", 9, 2, 1, 6)
+
+
 def test_ingest_fails_on_a_missing_column(spark, odd, scratch_dir):
     bad = f"{scratch_dir}/missing"
     os.makedirs(bad)
