@@ -1,6 +1,7 @@
 """Command line: run a migration, one stage, or the source checks.
 
     python -m keyshift migrate --source /data/hr --target /migrations/run1
+    python -m keyshift migrate --source /data/hr --target /migrations/run1 --resume
     python -m keyshift stage migrate_employees --source /data/hr --show 20
     python -m keyshift ingest --source /data/delivered --out /data/hr
     python -m keyshift validate --source /data/hr
@@ -29,6 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     m.add_argument("--source", required=True)
     m.add_argument("--target", required=True)
     m.add_argument("--stages", nargs="*", default=list(STAGE_ORDER))
+    m.add_argument("--resume", action="store_true", help="leave out finished stages, go on with a stopped load")
     s = sub.add_parser("stage", help="run one stage after its prerequisites and show its rows")
     s.add_argument("name", choices=list(STAGE_ORDER))
     s.add_argument("--source", required=True)
@@ -42,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"keyshift-{args.command}").getOrCreate()
     if args.command == "migrate":
-        run = runner.open_run(spark, args.source, args.target).run(args.stages)
+        run = runner.open_run(spark, args.source, args.target).run(args.stages, args.resume)
         run.sizes().show(truncate=False)
         run.report().orderBy("stage", "outcome").show(200, truncate=False)
     elif args.command == "stage":

@@ -192,7 +192,7 @@ def unnest_children(spark: SparkSession, source_dir: str) -> DataFrame:
     source, target, _ = prepare(
         spark, source_dir, ("migrate_jobs", "migrate_departments", "migrate_employees")
     )
-    named = _require_not_null(source["emergency_contacts"], ["name"])
+    named = _require_not_null(source["emergency_contacts"], ["name", "contacts"])
     nested = _nest_children(named, "contacts", CONTACT_FIELDS, "id", "children")
     parents = remap(nested, "contacts", st.employee_map(target), "drop", out_col="contact_id")
     return _unnest_children(parents, "children", ["contact_id"], "position")

@@ -14,8 +14,9 @@ Exactly-once loading rests on two rules inside ``foreachBatch``:
   skipped by an anti-join on the sink, so a row that arrives twice in
   different batches loads once.
 
-New ids continue after the highest id of the earlier batches, so they are
-unique.  No watermark is used: a row whose ``write_date`` is older than rows
+New ids continue after the highest id of the target table and of the earlier
+batches, so they are unique.  Contracts that the target already holds are
+skipped like those of an earlier batch.  No watermark is used: a row whose ``write_date`` is older than rows
 already seen is still loaded, because lateness says nothing about validity
 here.  The sink itself is the deduplication state, so the streaming state
 store stays empty however long the stream runs.
@@ -53,9 +54,8 @@ def _schema_copy(schema):
     return StructType.fromJson(schema.jsonValue())
 
 
-def _highest(df: DataFrame) -> int:
-    v = df.agg(F.max("id")).first()[0]
-    return int(v) if v is not None else 0
+def _highest(*tables: DataFrame) -> int:
+    return max(df.agg(F.max("id")).first()[0] or 0 for df in tables)
 
 
 def read_source_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -91,9 +91,10 @@ def stream_contracts(
     def load(batch: DataFrame, batch_id: int) -> None:
         rows = st.contract_load_rows({**source, "hr_contract": batch.dropDuplicates(["id"])}, target, cfg)
         earlier = _earlier(spark, sink, _schema_copy(schema), batch_id)
-        done = earlier.select(F.col("old_id").alias("_done"))
+        done = earlier.select("old_id").unionByName(target["hr_contract"].select("old_id")).select(
+            F.col("old_id").alias("_done"))
         fresh = rows.join(done, rows["old_id"] == done["_done"], "left_anti")
-        numbered = assign_ids(fresh, ["old_id"], ["old_id"], start=_highest(earlier))
+        numbered = assign_ids(fresh, ["old_id"], ["old_id"], start=_highest(earlier, target["hr_contract"]))
         out = numbered.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         out.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
@@ -155,7 +156,7 @@ def stream_contract_attachments(
         good = checked.filter(F.col("_reason").isNull())
         earlier = _earlier(spark, sink, _schema_copy(out_schema), batch_id)
         numbered = assign_ids(good, ["res_id", "attachment_id"], ["attachment_id"],
-                              start=_highest(earlier))
+                              start=_highest(earlier, target["ir_attachment"]))
         out = numbered.join(content, numbered["store_fname"] == content["_cfile"]).select(
             "id", F.col("_new_res_id").alias("res_id"), F.lit(cfg.contract_model).alias("res_model"),
             "name", base64_mime(F.col("content")).alias("datas"), "attachment_id",

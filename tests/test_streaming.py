@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from keyshift.plans import stages as st
 from keyshift.plans.jobs import migrate_contracts, prepare
 from keyshift.plans.target import CONTRACT_COLUMNS
+from keyshift.session import materialize
 from keyshift.sources.schemas import SOURCE_SCHEMAS
 from keyshift.streaming.migration import read_source_stream, stream_contracts
 
@@ -43,3 +45,16 @@ def test_replayed_and_repeated_batches_load_once(spark, odd, scratch_dir):
     want = sorted(tuple(r[c] for c in cols) for r in batch.collect())
     assert got == want
     assert out.select("id").distinct().count() == out.count()
+
+
+def test_contracts_stream_into_a_target_that_has_some(spark, sf001, scratch_dir):
+    source, target, _ = prepare(spark, sf001, ("migrate_jobs", "migrate_departments", "migrate_employees"))
+    early = {**source, "hr_contract": source["hr_contract"].filter("id % 2 = 0")}
+    had = materialize(st.migrate_contracts(early, target, st.MigrationConfig()).tables["hr_contract"])
+    source["hr_contract"].write.parquet(f"{scratch_dir}/in")
+    stream = read_source_stream(spark, f"{scratch_dir}/in", "hr_contract")
+    new = stream_contracts(spark, stream, source, {**target, "hr_contract": had}, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    both = [(r.id, r.old_id) for r in had.unionByName(new).collect()]
+    assert had.count() and new.count()
+    assert len(both) == len({i for i, _ in both}) == len({o for _, o in both})
+    assert {o for _, o in both} == {r.old_id for r in migrate_contracts(spark, sf001).collect()}
