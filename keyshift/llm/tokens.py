@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -11,12 +12,12 @@ from unicodedata import is_normalized
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-# Words kept in a worker's memory with their ids; past this the memory is emptied.
-REMEMBERED_WORDS = 1_300_000
+# Words that a worker learns before it forgets those not seen since as many words ago.
+REMEMBERED_WORDS = 300_000
 # Longer words are encoded each time, so that a few huge ones can't fill the memory.
 REMEMBERED_BYTES = 64
 # Text whose unknown words are encoded in one call.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 class WordEncoder:
@@ -35,6 +36,7 @@ class WordEncoder:
         self.letters = Tokenizer(self.tokenizer.model)
         self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
         whole, letters, parts = set(), set(), []
@@ -70,8 +72,11 @@ class WordEncoder:
 
     def _encode_words(self, texts: list[list[bytes]]) -> Iterator[bytes]:
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         new = set().union(*texts).difference(self.known)
+        seen = new.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in seen)
+        new -= seen
         self._learn(new)
         for words in texts:
             yield b"".join(map(self.known.__getitem__, words))
@@ -82,7 +87,11 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def encoder(tokenizer_json: str) -> WordEncoder:
-    """This worker's encoder; it keeps what it learned for the worker's next tasks."""
+    """This worker's encoder; it keeps what it learned for the worker's next tasks.
+
+    A task has one core, so the tokenizer's own threads would only compete with other tasks.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(tokenizer_json)
 
 
