@@ -35,7 +35,7 @@ PIECE = 32
 # Strings that one run covers at most.
 RUN = 64
 # Text that a task looks at together, and bytes of runs that share a suffix array.
-HELD_BYTES, SHARD_BYTES = 2 << 20, 1 << 20
+HELD_BYTES, SHARD_BYTES = 1 << 20, 1 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 NO_ID = -(1 << 63)
 # Pieces around an anchor, and bits of the hash of each.
