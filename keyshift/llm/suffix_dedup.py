@@ -10,8 +10,9 @@ with equal anchors:
 1. Runs are gathered by anchor.  A run whose text is the same as an earlier
    one's is removed whole.  Of others with the same anchor, those go on that may
    have a string in common: each string covers one of four longer pieces around
-   the anchor, of which short hashes are compared.
-2. The remaining runs, which overlap others in part, are sorted by anchor and
+   the anchor, of which short hashes are compared.  A run that holds its anchor
+   several times may repeat itself, and goes on even if it is alone.
+2. The remaining runs, which overlap others or themselves in part, are sorted by anchor and
    cut into shards of bounded size.  Each shard's suffix array and common
    prefixes show which strings are equal.
 3. Shards that may share an anchor pass on their distinct strings.  Each is sent
@@ -106,7 +107,7 @@ def sides(pieces: np.ndarray, start: np.ndarray, count: np.ndarray, anchor: np.n
 
 
 def related(group: np.ndarray, side: np.ndarray) -> np.ndarray:
-    """Which runs may share a string with another of their group."""
+    """Which runs may share a string with another of their group, or hold one twice."""
     _, group, size = np.unique(group, return_inverse=True, return_counts=True)
     found = np.zeros(len(size), bool)
     found[group[side == ANY_SIDE]] = True
@@ -115,7 +116,7 @@ def related(group: np.ndarray, side: np.ndarray) -> np.ndarray:
         value = side >> i * SIDE_BITS & (1 << SIDE_BITS) - 1
         _, same, n = np.unique(group << SIDE_BITS | value, return_inverse=True, return_counts=True)
         found |= (n[same] > 1) & (value > 0)
-    return found & (size[group] > 1)
+    return found
 
 
 def judge(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:

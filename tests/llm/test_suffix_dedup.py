@@ -54,6 +54,13 @@ def test_matches_all_strings(spark, monkeypatch, shard, parts, held):
     assert all(r.n_bytes == len(r.kept) + sum(s.end - s.start for s in r.spans) for r in found)
 
 
+@pytest.mark.parametrize("text", ["x" * 150, "x" * 163, "x" * 227, "la " * 50, "An opening. " + "en " * 60 + "And an end."])
+def test_text_that_only_repeats_itself(spark, text):
+    # Made up for the test: no other document has any of the text.
+    found = suffix_dedup.remove_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r.kept, len(r.spans)) for r in found] == plain([text.encode()], 100)
+
+
 def test_repeated_and_missing_ids(spark):
     long, other = "".join(map(str, range(100))), "".join(map(str, range(500, 600)))
     rows = [(5, long), (5, long), (None, other), (7, other), (7, long)]
