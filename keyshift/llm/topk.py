@@ -92,7 +92,8 @@ def answer(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> Dat
             at[r.query], more[r.query] = r.bin, r.more
         # A query with fewer than k rows takes them all.
         low = np.where(at < 0, -reach, low + at * width)
-        high = np.where(at < 0, low + 1, low + width)
+        # The last bin may reach beyond the range, where scores are counted already.
+        high = np.where(at < 0, low + 1, np.minimum(high, low + width))
         above += more
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,6 +32,14 @@ def test_matches_full_sort(spark, monkeypatch, scale):
     assert sorted(map(tuple, found.collect())) == brute(queries, rows, 9)
 
 
+def test_last_bin_is_cut_by_its_range(spark):
+    # The third pass divides 301 scores from 21672 on into bins of two; the last bin has one, and 21973 lies above.
+    rows = [(i, [x]) for i, x in enumerate([1, 38526, 21973, 21972, 21971])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    for k in range(1, 5):
+        assert sorted(map(tuple, topk.top_k(spark, table.where("vec_id = 0"), table, k).collect())) == brute(rows[:1], rows, k)
+
+
 def test_empty_tables(spark):
     none, one = spark.createDataFrame([], VECTORS), spark.createDataFrame([(0, [1, 2], "")], VECTORS)
     assert topk.top_k(spark, none, one).count() == topk.top_k(spark, one, none).count() == topk.top_k(spark, one, one).count() == 0
