@@ -9,6 +9,7 @@ counts and at most k rows for each query, however many rows or ties it has.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -108,16 +109,12 @@ def answer(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> Dat
 
 
 def query_blocks(queries: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and vectors of blocks of queries of one length, read a partition at a time."""
-    rows = queries.repartitionByRange(F.size("vector")).sortWithinPartitions(F.size("vector")).toLocalIterator()
-    held: list = []
-    for row in rows:
-        if held and (len(row[1]) != len(held[0][1]) or len(held) >= min(BLOCK_QUERIES, max(1, BLOCK_NUMBERS // len(row[1])))):
+    """Ids and vectors of blocks of queries of one length, each read from about one partition."""
+    for length, n in sorted(queries.groupBy(F.size("vector")).count().collect()):
+        most = min(BLOCK_QUERIES, max(1, BLOCK_NUMBERS // length))
+        rows = queries.where(F.size("vector") == length).repartition(-(-n // most)).toLocalIterator()
+        while held := list(islice(rows, most)):
             yield np.array([x[0] for x in held]), np.array([x[1] for x in held])
-            held = []
-        held.append(row)
-    if held:
-        yield np.array([x[0] for x in held]), np.array([x[1] for x in held])
 
 
 def top_k(spark: SparkSession, queries: DataFrame, rows: DataFrame, k: int = 20) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from keyshift.llm import topk
 
@@ -40,6 +41,22 @@ def test_last_bin_is_cut_by_its_range(spark):
         assert sorted(map(tuple, topk.top_k(spark, table.where("vec_id = 0"), table, k).collect())) == brute(rows[:1], rows, k)
 
 
+def test_queries_are_fetched_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK_QUERIES", 50)
+    queries = spark.range(400).select(F.col("id").alias("vec_id"), F.array("id", F.lit(1).cast("long")).alias("vector"))
+    fetch, sizes = type(queries).toLocalIterator, []
+
+    def counted(rows):
+        sizes.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fetch(rows)
+
+    monkeypatch.setattr(type(queries), "toLocalIterator", counted)
+    blocks = list(topk.query_blocks(queries))
+    assert sum(sizes) == 400 and max(sizes) <= 100
+    assert [len(ids) for ids, _ in blocks] == [50] * 8
+    assert sorted((i, *v) for ids, vectors in blocks for i, v in zip(ids.tolist(), vectors.tolist())) == [(i, i, 1) for i in range(400)]
+
+
 def test_empty_tables(spark):
     none, one = spark.createDataFrame([], VECTORS), spark.createDataFrame([(0, [1, 2], "")], VECTORS)
     assert topk.top_k(spark, none, one).count() == topk.top_k(spark, one, none).count() == topk.top_k(spark, one, one).count() == 0
