@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import zlib
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -70,14 +69,10 @@ def co_train(docs: DataFrame, labels: DataFrame) -> Model:
     labels of both classes, every document gets the score 0.5.
     """
     told = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
-    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")).join(told, "doc_id", "left").select("doc_id", "bytes", F.coalesce("label", F.lit(-1)).alias("label"))
-    chosen = []
-    for label in (0, 1, -1):
-        own = sizes.where((F.col("label") == label) & F.col("doc_id").isNotNull()).orderBy(F.col("bytes") > SHORT_BYTES, F.xxhash64("doc_id"), "doc_id").limit(FITTED_BYTES // 200).collect()
-        chosen += [(r.doc_id, label) for r, n in zip(own, accumulate(r.bytes for r in own), strict=True) if n <= FITTED_BYTES]
-    few = F.broadcast(docs.sparkSession.createDataFrame(chosen, "doc_id long, label int").distinct())
-    rows = docs.select("doc_id", "text", "lang", "source", "n_chars").join(few, "doc_id").orderBy("doc_id", "text").collect()
-    y = np.array([r.label for r in rows], "i8")
+    named = toxicity.versions(docs.select("doc_id", "text", "lang", "source", "n_chars").where("doc_id is not null"))
+    labelled = toxicity.sizes(named).join(told, "doc_id", "left").withColumn("label", F.coalesce("label", F.lit(2)))
+    rows = toxicity.sample(named, labelled, [FITTED_BYTES] * 3)
+    y = np.array([r.label if r.label < 2 else -1 for r in rows], "i8")
     texts = [(r.text or "").encode() for r in rows]
     pages = np.zeros((len(rows), FEATURES), "f4")
     for i, r in enumerate(rows):

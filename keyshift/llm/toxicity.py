@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from keyshift.llm.decontaminate import words
@@ -128,6 +128,30 @@ def fit(texts: list[bytes | None], toxic: np.ndarray, epochs: int = 100, rate: f
     return Model(buckets, float(offset[1, 0] - offset[0, 0]))
 
 
+def versions(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``version``, a hash that tells apart the rows of one ``doc_id``."""
+    return docs.withColumn("version", F.xxhash64(*docs.columns, *map(F.isnull, docs.columns)))
+
+
+def sizes(named: DataFrame) -> DataFrame:
+    return named.select("doc_id", "version", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
+
+
+def sample(named: DataFrame, labelled: DataFrame, most: Sequence[int]) -> list[Row]:
+    """Rows of ``named`` with their ``label``, up to ``most[label]`` bytes of text of each.
+
+    ``labelled`` has ``doc_id``, ``version``, ``bytes`` and ``label``.  Rows that
+    repeat count once, however many there are.
+    """
+    labelled, chosen = labelled.distinct(), []
+    for label, limit in enumerate(most):
+        own = labelled.where(F.col("label") == label).orderBy(F.col("bytes") > SHORT_BYTES, F.xxhash64("doc_id"), "doc_id", "version").limit(limit // 200).collect()
+        chosen += [(r.doc_id, r.version, label) for r, n in zip(own, accumulate(r.bytes for r in own), strict=True) if n <= limit]
+    few = F.broadcast(named.sparkSession.createDataFrame(chosen, "doc_id long, version long, label int"))
+    key = ["doc_id", "version", "label"]
+    return named.join(few, key[:2]).dropDuplicates(key).orderBy(key).collect()
+
+
 def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit a model on labelled documents (``doc_id``, ``text``; ``doc_id``, ``toxic`` 0 or 1).
 
@@ -136,17 +160,10 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     labels that contradict each other, toxic holds.  Without labels of both
     classes, every text gets the same score.
     """
-    told = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")).join(told, "doc_id")
-    chosen = []
-    for toxic, most in enumerate(FITTED_BYTES):
-        own = sizes.where(F.col("toxic") == toxic).orderBy(F.col("bytes") > SHORT_BYTES, F.xxhash64("doc_id"), "doc_id").limit(most // 200).collect()
-        total = accumulate(r.bytes for r in own)
-        chosen += [(r.doc_id, toxic) for r, n in zip(own, total, strict=True) if n <= most]
-    spark = docs.sparkSession
-    few = F.broadcast(spark.createDataFrame(chosen, "doc_id long, toxic int").distinct())
-    rows = docs.select("doc_id", "text").join(few, "doc_id").orderBy("doc_id", "text").collect()
-    toxic = np.array([r.toxic for r in rows], "i8")
+    told = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+    named = versions(docs.select("doc_id", "text"))
+    rows = sample(named, sizes(named).join(told, "doc_id"), FITTED_BYTES)
+    toxic = np.array([r.label for r in rows], "i8")
     if len(set(toxic.tolist())) < 2:
         return Model(np.zeros(BUCKETS, "f4"), float("-inf") if not toxic.any() else float("inf"))
     return fit([(r.text or "").encode() for r in rows], toxic)

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from keyshift.llm import toxicity
+from keyshift.llm import quality, toxicity
 
 DOCS = "doc_id long, text string, toxic int, score double"
 
@@ -47,3 +47,15 @@ def test_without_labels(spark, corpus):
     docs = spark.createDataFrame(corpus[:5], DOCS)
     model = toxicity.train(docs, docs.where("false").select("doc_id", "toxic"))
     assert {r.s for r in docs.select(toxicity.score(docs["text"], model).alias("s")).collect()} == {0.0}
+
+
+@pytest.mark.parametrize("kind", ["toxic", "quality"])
+def test_copies_of_a_row_are_fitted_once(spark, monkeypatch, kind):
+    # Made up for the test: 40 short texts, the first of them in 500 rows.
+    rows = [(i, f"text {i % 2} of {i}", "en", "web", 10) for i in [0] * 499 + list(range(40))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(40)], f"doc_id long, {kind} int")
+    fit, seen = toxicity.fit, []
+    monkeypatch.setattr(toxicity, "fit", lambda texts, *rest: seen.append(texts) or fit(texts, *rest))
+    (toxicity.train if kind == "toxic" else quality.co_train)(docs, labels)
+    assert seen and all(len(texts) == len(set(texts)) for texts in seen)
