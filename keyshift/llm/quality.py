@@ -1,8 +1,8 @@
 """Quality of documents, by two classifiers that teach each other.
 
 One sees only the text, the other only a page's metadata: language, source and
-size.  Over some rounds, each labels the documents that it is surest of for the
-other.  Their scores are then calibrated on labels that neither was fitted on,
+size.  Over some rounds, each scores all unlabelled documents, and labels some of
+those that it is sure of for the other.  Their scores are then calibrated on labels that neither was fitted on,
 and added up, with the text's share of distinct words and of symbols.
 """
 
@@ -13,14 +13,15 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from keyshift.llm import toxicity
+from keyshift.session import materialize
 
-# Bytes of text of each class, and of unlabelled text, that the views are fitted on at most.
-FITTED_BYTES = 700_000
-SHORT_BYTES = 3000
+# Bytes of labelled text of each class that the views are fitted on at most, and
+# of text of each class that one view labels for the other in a round.
+FITTED_BYTES, TAUGHT_BYTES = 700_000, 350_000
 ROUNDS, EPOCHS = 2, 40
 # A view labels documents for the other from this chance on.
 SURE = 0.95
@@ -61,42 +62,56 @@ class Model:
         return 0.5 + 0.5 * math.tanh(float(np.dot(self.mix, self.logits(*row))) / 2)
 
 
+def surest(free: DataFrame, by_text: toxicity.Model, by_page: np.ndarray) -> list[Row]:
+    """Of all documents, a bounded sample of those that a view is sure of.
+
+    ``label`` is 0 or 1 where the text view says so, and 2 or 3 for the page view.
+    """
+
+    @F.arrow_udf("array<int>")
+    def sure(text: pa.Array, lang: pa.Array, source: pa.Array, size: pa.Array) -> pa.Array:
+        found = []
+        for body, *page in zip(text.cast(pa.binary()).to_pylist(), lang.to_pylist(), source.to_pylist(), size.to_pylist(), strict=True):
+            chances = by_text.score(body), 0.5 + 0.5 * math.tanh(by_page[features(*page)].sum() / 2)
+            found.append([2 * view + (chance >= SURE) for view, chance in enumerate(chances) if not 1 - SURE < chance < SURE])
+        return pa.array(found, pa.list_(pa.int32()))
+
+    told = toxicity.sizes(free, sure("text", "lang", "source", F.col("n_chars").cast("long")).alias("labels"))
+    told = materialize(told.select("doc_id", "version", "bytes", F.explode("labels").alias("label")), "sure")
+    return toxicity.sample(free, told, [TAUGHT_BYTES] * 4)
+
+
 def co_train(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit both views on ``docs`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``) and ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    They see bounded samples, in the order of a hash.  Null labels are left out,
-    and of labels that contradict each other, the lower one holds.  Without
-    labels of both classes, every document gets the score 0.5.
+    They are fitted on bounded samples, in the order of a hash, but each round
+    scores every unlabelled document.  Null labels are left out, and of labels
+    that contradict each other, the lower one holds.  Without labels of both
+    classes, every document gets the score 0.5.
     """
     told = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
     named = toxicity.versions(docs.select("doc_id", "text", "lang", "source", "n_chars").where("doc_id is not null"))
-    labelled = toxicity.sizes(named).join(told, "doc_id", "left").withColumn("label", F.coalesce("label", F.lit(2)))
-    rows = toxicity.sample(named, labelled, [FITTED_BYTES] * 3)
-    y = np.array([r.label if r.label < 2 else -1 for r in rows], "i8")
-    texts = [(r.text or "").encode() for r in rows]
-    pages = np.zeros((len(rows), FEATURES), "f4")
-    for i, r in enumerate(rows):
-        pages[i, features(r.lang, r.source, r.n_chars)] = 1
+    rows = toxicity.sample(named, toxicity.sizes(named).join(told, "doc_id"), [FITTED_BYTES] * 2)
     # Every fourth labelled document is kept for the calibration.
-    kept = (y >= 0) & (np.cumsum(y >= 0) % 4 == 0)
-    taught = [np.where(kept, -1, y), np.where(kept, -1, y)]  # labels that the text view and the page view learn
-    if any(not (taught[0] == c).any() or not (y[kept] == c).any() for c in (0, 1)):
+    kept, own = rows[3::4], [(r, r.label) for i, r in enumerate(rows) if i % 4 != 3]
+    if {r.label for r in kept} != {0, 1} or {label for _, label in own} != {0, 1}:
         return Model(toxicity.Model(np.zeros(toxicity.BUCKETS, "f4"), 0.0), np.zeros(FEATURES), np.zeros(5))
+    free = named.join(told, "doc_id", "left_anti")
+    for_text, for_page = own, own
     for turn in range(ROUNDS + 1):
-        own = np.flatnonzero(taught[0] >= 0)
-        by_text = toxicity.fit([texts[i] for i in own], taught[0][own], EPOCHS)
-        own = np.flatnonzero(taught[1] >= 0)
-        by_page = logistic(pages[own], taught[1][own])
+        by_text = toxicity.fit([(r.text or "").encode() for r, _ in for_text], np.array([label for _, label in for_text]), EPOCHS)
+        pages = np.zeros((len(for_page), FEATURES), "f4")
+        for i, (r, _) in enumerate(for_page):
+            pages[i, features(r.lang, r.source, r.n_chars)] = 1
+        by_page = logistic(pages, np.array([label for _, label in for_page]))
         if turn < ROUNDS:
-            free = np.flatnonzero(y < 0)
-            chances = np.array([by_text.score(texts[i]) for i in free]), 0.5 + 0.5 * np.tanh(pages[free] @ by_page / 2)
-            for chance, other in zip(chances, (1, 0), strict=True):
-                taught[other][free[chance >= SURE]] = 1
-                taught[other][free[chance <= 1 - SURE]] = 0
+            found = surest(free, by_text, by_page)
+            for_text = own + [(r, r.label - 2) for r in found if r.label >= 2]
+            for_page = own + [(r, r.label) for r in found if r.label < 2]
     model = Model(by_text, by_page, np.ones(5))
-    held = np.array([model.logits(texts[i], rows[i].lang, rows[i].source, rows[i].n_chars) for i in np.flatnonzero(kept)])
+    held = np.array([model.logits((r.text or "").encode(), r.lang, r.source, r.n_chars) for r in kept])
     scale = np.maximum(1e-6, np.abs(held).max(0))
-    model.mix = logistic(held / scale, y[kept]) / scale
+    model.mix = logistic(held / scale, np.array([r.label for r in kept])) / scale
     return model
 
 

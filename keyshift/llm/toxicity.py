@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterable, Sequence
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +22,8 @@ from keyshift.llm.decontaminate import words
 
 BUCKETS, WIDTH = 1 << 17, 4
 GRAMS = range(3, 6)
-# Bytes of clean and of toxic text that the model is fitted on at most, and the
-# length of the texts that are taken first: long ones say less for their size.
+# Bytes of clean and of toxic text that the model is fitted on at most.
 FITTED_BYTES = 4_000_000, 1_500_000
-SHORT_BYTES = 3000
 # A text's mean is scaled by this, as one word in many must be able to decide.
 SCALE = 60
 # Share of the clean and of the toxic texts in the loss, whatever their numbers.
@@ -133,20 +130,24 @@ def versions(docs: DataFrame) -> DataFrame:
     return docs.withColumn("version", F.xxhash64(*docs.columns, *map(F.isnull, docs.columns)))
 
 
-def sizes(named: DataFrame) -> DataFrame:
-    return named.select("doc_id", "version", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
+def sizes(named: DataFrame, *more: Column) -> DataFrame:
+    return named.select("doc_id", "version", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"), *more)
 
 
 def sample(named: DataFrame, labelled: DataFrame, most: Sequence[int]) -> list[Row]:
     """Rows of ``named`` with their ``label``, up to ``most[label]`` bytes of text of each.
 
-    ``labelled`` has ``doc_id``, ``version``, ``bytes`` and ``label``.  Rows that
+    They are drawn in the order of a hash, so texts of all lengths keep their
+    share; one that no longer fits is passed over.  ``labelled`` has ``doc_id``, ``version``, ``bytes`` and ``label``.  Rows that
     repeat count once, however many there are.
     """
     labelled, chosen = labelled.distinct(), []
     for label, limit in enumerate(most):
-        own = labelled.where(F.col("label") == label).orderBy(F.col("bytes") > SHORT_BYTES, F.xxhash64("doc_id"), "doc_id", "version").limit(limit // 200).collect()
-        chosen += [(r.doc_id, r.version, label) for r, n in zip(own, accumulate(r.bytes for r in own), strict=True) if n <= limit]
+        own = labelled.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "version").limit(limit // 200).collect()
+        for r in own:
+            if r.bytes <= limit:
+                limit -= r.bytes
+                chosen.append((r.doc_id, r.version, label))
     few = F.broadcast(named.sparkSession.createDataFrame(chosen, "doc_id long, version long, label int"))
     key = ["doc_id", "version", "label"]
     return named.join(few, key[:2]).dropDuplicates(key).orderBy(key).collect()
