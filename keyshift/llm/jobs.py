@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyshift.llm import decontaminate, packing, quality, records, simhash, suffix_dedup, topk, toxicity, warc
+from keyshift.llm import bestfit, decontaminate, infill, packing, quality, records, search, simhash, suffix_dedup, topk, toxicity, warc
 from keyshift.llm.files import new_folder
 
 # From this score on, a document counts as toxic.
@@ -92,3 +92,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.co_train(docs, table(spark, folder, "labels").where(~held_out()))
     scored = docs.select("doc_id", held_out().alias("held_out"), quality.score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrange all documents as fill-in-the-middle examples, and rebuild each from its example."""
+    made = infill.fill_in_middle(table(spark, folder, "documents"))
+    again = F.sha2(infill.restored(F.col("output"), F.col("form")), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", again.alias("restored_sha256"))
+
+
+def whole_documents_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in training sequences that cut only those longer than one."""
+    pieces = bestfit.pack_best_fit(table(spark, folder, "documents"), tokenizer_file())
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
