@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from keyshift.functions.columns import base64_length
 from keyshift.operators.files import file_problems
+from keyshift.operators.periods import count_overlaps
+from keyshift.operators.shape import filter_company
 from keyshift.plans import stages as st
 from keyshift.plans.jobs import prepare
 from keyshift.sources.tables import load_source
@@ -309,3 +311,34 @@ def duplicate_identification_report(spark: SparkSession, source_dir: str) -> Dat
         .filter(F.col("employees") > 1)
         .select("identification_id", F.col("employees").cast("long"), "first_id", "last_id")
     )
+
+
+def contract_overlap_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracts that run at the same time as another one of their employee.
+
+    A target that allows one running contract at a time refuses them.  Only
+    contracts that the migration would load count, and cancelled ones never run.
+    """
+    source = load_source(spark, source_dir, ["hr_contract", "hr_employee"])
+    cfg = st.MigrationConfig()
+    people = st.employee_selection(source, cfg).select(F.col("id").alias("_employee"))
+    running = (
+        filter_company(source["hr_contract"], cfg.company_id)
+        .filter(~F.col("state").eqNullSafe("cancel"))
+        .join(people, F.col("employee_id") == F.col("_employee"), "left_semi")
+        .select("id", "employee_id", "date_start", "date_end")
+    )
+    return count_overlaps(running, "employee_id", "date_start", "date_end").filter(F.col("overlaps") > 0)
+
+
+CONTRACT_OVERLAP_REPORT_SQL = """
+WITH c AS (
+  SELECT DISTINCT k.id, k.employee_id, k.date_start, k.date_end, coalesce(k.date_end, DATE 'infinity') AS last_day
+  FROM hr_contract k JOIN hr_employee e ON e.id = k.employee_id AND e.id > 1 AND e.company_id = 1
+  WHERE k.company_id = 1 AND k.state IS DISTINCT FROM 'cancel')
+SELECT a.id, a.employee_id, a.date_start, a.date_end, count(*) AS overlaps
+FROM c a JOIN c b ON a.employee_id = b.employee_id AND a.id <> b.id
+  AND b.date_start <= a.last_day AND b.last_day >= a.date_start
+WHERE a.date_start <= a.last_day AND b.date_start <= b.last_day
+GROUP BY ALL
+"""

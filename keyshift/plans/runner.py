@@ -18,22 +18,25 @@ Parquet snapshots under ``target_root``:
   change ids.
 
 Nothing is overwritten in place: snapshots are only ever added.  One process at
-a time may write to a target; a second one fails as it records its stage.
+a time may write to a target; a second one fails as it records its stage.  A
+process that died while it recorded one leaves an unfinished version, which
+later ones pass over.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyshift.plans import stages as st
+from keyshift.plans.compare import changed_rows
 from keyshift.plans.target import SEED_IDS, TARGET_SCHEMAS, TARGET_TABLES, fresh_target
 from keyshift.session import checkpoint_dir
 from keyshift.sources.tables import load_source
@@ -100,15 +103,19 @@ class MigrationRun:
 
     # ---------------------------------------------------------------- storage
 
-    def _reopen(self) -> None:
-        """Take up the state that the manifest's last version holds, if there is one."""
+    def _last_version(self) -> Row | None:
+        """The manifest's last finished version."""
         schema = f"{MANIFEST_SCHEMA}, version int"
         try:
-            last = self.spark.read.schema(schema).json(f"{self.root}/manifest").orderBy(F.desc("version")).first()
+            return self.spark.read.schema(schema).json(f"{self.root}/manifest").orderBy(F.desc("version")).first()
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return
+            return None
+
+    def _reopen(self) -> None:
+        """Take up the state that the manifest's last version holds, if there is one."""
+        last = self._last_version()
         if last is not None:
             self.version = last.version
             self.current, self.stopped_at, self.history = dict(last.current), dict(last.stopped), list(last.history)
@@ -116,15 +123,26 @@ class MigrationRun:
                 self.counts.setdefault(r.stage, {})[r.outcome] = r.rows
 
     def _count_rows(self) -> list[tuple[str, str, int]]:
-        return [(s, o, n) for s in st.STAGE_ORDER for o, n in self.counts.get(s, {}).items()]
+        stages = dict.fromkeys((*st.STAGE_ORDER, *self.counts))
+        return [(s, o, n) for s in stages for o, n in self.counts.get(s, {}).items()]
 
     def _record(self) -> None:
-        """Write the manifest's next version."""
-        self.version += 1
+        """Write the manifest's next version, after any that was left unfinished."""
         row = (self.current, self._count_rows(), self.stopped_at, self.history)
-        self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.json(
-            f"{self.root}/manifest/version={self.version:06d}"
-        )
+        content = self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1)
+        opened = self.version
+        while True:
+            self.version += 1
+            try:
+                content.write.json(f"{self.root}/manifest/version={self.version:06d}")
+                return
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
+                last = self._last_version()
+                if last is not None and last.version > opened:
+                    self.version = opened
+                    raise
 
     def _write(self, df: DataFrame, table: str) -> str:
         # A process that died may have left a snapshot of this version behind.
@@ -143,9 +161,11 @@ class MigrationRun:
 
     # ---------------------------------------------------------------- running
 
-    def run_stage(self, name: str, resume: bool = False) -> st.StageResult:
+    def run_stage(self, name: str, stage: Callable | None = None, resume: bool = False) -> st.StageResult:
         """Run one stage on the current target and make its snapshots current.
 
+        ``stage`` is the function of a stage that isn't one of the thirteen.
+
         An appending stage starts from its table's seed rows, replacing what
         an earlier run of it created; a resumed load keeps the rows loaded
         before it stopped, and adds to their counts.
@@ -155,7 +175,7 @@ class MigrationRun:
         appended = st.APPENDS.get(name)
         if appended is not None and not cfg.resume:
             target[appended] = target[appended].filter(F.col("id").isin(*SEED_IDS.get(appended, ())))
-        result = st.STAGES[name](self.source, target, cfg)
+        result = (stage or st.STAGES[name])(self.source, target, cfg)
         written = {t: self._write(df, t) for t, df in result.tables.items()}
         if result.rejects is not None or name in self.history and "rejects" in self.current:
             rejects = self.rejects().filter(F.col("stage") != name)
@@ -284,13 +304,47 @@ def rerun_stage_idempotent(spark: SparkSession, source_dir: str) -> DataFrame:
     for t in TARGET_TABLES:
         df = run.table(t)
         distinct = (
-            F.count_distinct(F.col("old_id")) if "old_id" in df.columns else F.lit(None)
+            F.count_distinct(F.col("old_id")) if "old_id" in df.columns and t in st.APPENDS.values() else F.lit(None)
         ).cast("long")
         parts.append(df.agg(F.count(F.lit(1)).alias("rows"), distinct.alias("distinct_old_ids"))
                      .select(F.lit(t).alias("target_table"), "rows", "distinct_old_ids"))
     return reduce(DataFrame.unionByName, parts)
 
 
+# The runs of a migration that is done step by step, each with its stages.
+SEPARATE_RUNS: tuple[tuple[str, ...], ...] = (
+    ("migrate_company", "migrate_company_partner", "migrate_jobs", "migrate_departments"),
+    ("migrate_employees",),
+    ("relink_departments", "relink_employees"),
+    ("migrate_emergency_contacts", "migrate_employee_references"),
+    ("migrate_employee_photos",),
+    ("migrate_employee_documents",),
+    ("migrate_contracts",),
+    ("migrate_contract_attachments",),
+)
+
+
+def migrate_in_separate_runs(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """Migrate step by step, each run opening the lasting target by its location alone.
+
+    Per run and table that it writes: the rows before and after, and how many of
+    them are new or differ from before.
+    """
+    root = target_root or default_target_root(spark)
+    parts = []
+    for number, stages in enumerate(SEPARATE_RUNS, 1):
+        before = open_run(spark, source_dir, root).tables()
+        run = open_run(spark, source_dir, root)
+        written = dict.fromkeys(t for name in stages for t in run.run_stage(name).tables)
+        for t in written:
+            rows_before, changed = (df.agg(F.count(F.lit(1))).scalar() for df in (before[t], changed_rows(before[t], run.table(t))))
+            parts.append(run.table(t).agg(F.count(F.lit(1)).alias("rows_after")).select(
+                F.lit(number).alias("run"), F.lit(t).alias("target_table"), rows_before.alias("rows_before"), "rows_after",
+                changed.alias("changed"),
+            ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 ORG_SETUP = ("migrate_company", "migrate_company_partner", "migrate_jobs", "migrate_departments")
 
 

@@ -74,8 +74,10 @@ class MigrationConfig:
 
     ``failures`` lets a caller mark source rows that the target would refuse:
     a stage name mapped to a Column giving an error text (NULL for good rows),
-    evaluated on that stage's selected source rows.  ``company_write_fails``
-    marks the company update as failing.  With ``resume`` the employee and
+    evaluated on that stage's selected source rows.  ``refusals`` names single
+    records that the target refuses, as rows ``(source_table, source_id)``: each
+    is reported and skipped, and later stages find it not migrated.
+    ``company_write_fails`` marks the company update as failing.  With ``resume`` the employee and
     contract loads append only rows whose old id is not yet in the target,
     continuing the ids, as after a load that stopped at a failing row.
     """
@@ -93,6 +95,7 @@ class MigrationConfig:
     document_field: str = "name"
     contract_model: str = "hr.contract"
     failures: dict[str, Column] = field(default_factory=dict)
+    refusals: DataFrame | None = None
     company_write_fails: bool = False
     resume: bool = False
 
@@ -139,11 +142,38 @@ def counted(df: DataFrame, stage: str, conditions: dict[str, Column | None]) ->
     return build
 
 
+def rejected(rejects: DataFrame | None, stage: str) -> list[Callable[[], DataFrame]]:
+    """The outcome row of a stage's rejects, if it has any."""
+    return [] if rejects is None else [outcome(rejects, stage, "rejected")]
+
+
 def outcomes(*parts: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
     """A builder of the union of outcome rows; plans are only built when asked for."""
     return lambda: reduce(DataFrame.unionByName, [p() for p in parts])
 
 
+REFUSED = "refused"
+
+
+def mark_refused(rows: DataFrame, table: str, key: str, cfg: MigrationConfig) -> DataFrame:
+    """``rows`` with ``_refused``: whether the target refuses the source record each was made of."""
+    if cfg.refusals is None:
+        return rows.withColumn("_refused", F.lit(False))
+    marks = cfg.refusals.filter(F.col("source_table") == F.lit(table)).select(F.col("source_id").alias("_mark")).distinct()
+    return rows.join(marks, rows[key] == marks["_mark"], "left").withColumn("_refused", F.col("_mark").isNotNull()).drop("_mark")
+
+
+def split_refused(
+    rows: DataFrame, stage: str, table: str, key: str, cfg: MigrationConfig
+) -> tuple[DataFrame, DataFrame | None]:
+    """Rows that the target takes, and reject rows for the others (None without refusals)."""
+    marked = mark_refused(rows, table, key, cfg)
+    if cfg.refusals is None:
+        return marked.drop("_refused"), None
+    rejects = reject_rows(marked.filter("_refused"), stage, table, F.col(key), F.lit(REFUSED))
+    return marked.filter("not _refused").drop("_refused"), rejects
+
+
 def reject_rows(df: DataFrame, stage: str, source_table: str, id_col: Column, reason: Column) -> DataFrame:
     return df.select(
         F.lit(stage).alias("stage"),
@@ -153,6 +183,10 @@ def reject_rows(df: DataFrame, stage: str, source_table: str, id_col: Column, re
     )
 
 
+def with_rejects(some: DataFrame | None, more: DataFrame) -> DataFrame:
+    return more if some is None else some.unionByName(more)
+
+
 def _typed(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
     schema = TARGET_SCHEMAS[table]
     names = columns or schema.fieldNames()
@@ -237,7 +271,7 @@ def migrate_company_partner(source, target, cfg: MigrationConfig) -> StageResult
     return StageResult(
         stage,
         {"res_partner": table},
-        table.filter(F.col("id") == F.lit(1)),
+        table.filter(F.col("id") == F.lit(1)).select("id", *PARTNER_FIELDS),
         outcomes(outcome(src, stage, "selected"), outcome(patch, stage, "loaded")),
     )
 
@@ -248,12 +282,14 @@ def migrate_jobs(source, target, cfg: MigrationConfig) -> StageResult:
     rows = set_constants(
         sel.select(F.col("id").alias("old_id"), "name"), {"company_id": cfg.company_id, "active": True}
     )
+    rows, rejects = split_refused(rows, stage, "hr_job", "old_id", cfg)
     out = _typed(assign_ids(rows, ["old_id"], ["old_id"], start=highest_id(target["hr_job"])), "hr_job")
     return StageResult(
         stage,
         {"hr_job": append_records(target["hr_job"], out)},
         out,
-        outcomes(outcome(sel, stage, "selected"), outcome(out, stage, "loaded")),
+        outcomes(outcome(sel, stage, "selected"), outcome(out, stage, "loaded"), *rejected(rejects, stage)),
+        rejects,
     )
 
 
@@ -264,6 +300,7 @@ def migrate_departments(source, target, cfg: MigrationConfig) -> StageResult:
         sel.select(F.col("id").alias("old_id"), "parent_id", "manager_id", "name", "active"),
         {"company_id": cfg.company_id},
     )
+    rows, rejects = split_refused(rows, stage, "hr_department", "old_id", cfg)
     numbered = assign_ids(rows, ["parent_id", "old_id"], ["old_id"],
                           start=highest_id(target["hr_department"]))
     # Parent and manager are set by relinking once every row exists.
@@ -272,7 +309,8 @@ def migrate_departments(source, target, cfg: MigrationConfig) -> StageResult:
         stage,
         {"hr_department": append_records(target["hr_department"], out)},
         out,
-        outcomes(outcome(sel, stage, "selected"), outcome(out, stage, "loaded")),
+        outcomes(outcome(sel, stage, "selected"), outcome(out, stage, "loaded"), *rejected(rejects, stage)),
+        rejects,
     )
 
 
@@ -337,26 +375,25 @@ def migrate_employees(source, target, cfg: MigrationConfig) -> StageResult:
     sel = employee_selection(source, cfg)
     fail = cfg.failures.get(stage)
     rows = employee_load_rows(source, target, cfg, fail)
+    rows, rejects = split_refused(rows, stage, "hr_employee", "old_id", cfg)
     if cfg.resume:
         rows = _not_loaded(rows, target["hr_employee"])
     numbered = assign_ids(rows, EMPLOYEE_ORDER, ["old_id"], start=highest_id(target["hr_employee"]),
                           keep_position="_position")
     stopped = None
-    rejects = None
     if fail is not None:
         first_bad = numbered.filter(F.col("_error").isNotNull())
         numbered, stopped = load_until_error(numbered, "_position", F.col("_error"))
         if stopped is not None:
             bad = first_bad.filter(F.col("_position") == F.lit(stopped))
-            rejects = reject_rows(bad, stage, "hr_employee", F.col("old_id"), F.col("_error"))
+            rejects = with_rejects(rejects, reject_rows(bad, stage, "hr_employee", F.col("old_id"), F.col("_error")))
     out = _typed(numbered, "hr_employee", EMPLOYEE_COLUMNS)
     parts = [
         outcome(sel, stage, "selected"),
         counted(numbered, stage, {"loaded": None, "kept_old_department": F.col("_kept_department"),
                                   "kept_old_job": F.col("_kept_job")}),
     ]
-    if rejects is not None:
-        parts.append(outcome(rejects, stage, "rejected"))
+    parts += rejected(rejects, stage)
     return StageResult(
         stage,
         {"hr_employee": append_records(target["hr_employee"], out)},
@@ -395,12 +432,15 @@ def relink_employees(source, target, cfg: MigrationConfig) -> StageResult:
     )
 
 
-def _child_stage(stage, source_df, parent_col, out_parent, fields, table, target) -> StageResult:
+def _child_stage(stage, source, source_table, parent_col, out_parent, table, target, cfg) -> StageResult:
     """Load named child rows of migrated employees, stamped with the employee's new id."""
+    source_df = source[source_table]
     named = require_not_null(source_df, ["name"]).withColumnRenamed("id", "_src_id")
     emap = employee_map(target).select(F.col("old_id").alias("_old"), F.col("id").alias("_new_parent"))
-    classified = named.join(emap, named[parent_col] == emap["_old"], "left")
-    matched = classified.filter(F.col("_new_parent").isNotNull())
+    classified = mark_refused(named.join(emap, named[parent_col] == emap["_old"], "left"), source_table, "_src_id", cfg)
+    found = F.col("_new_parent").isNotNull()
+    matched = classified.filter(found & ~F.col("_refused"))
+    refused = reject_rows(classified.filter(found & F.col("_refused")), stage, source_table, F.col("_src_id"), F.lit(REFUSED))
     numbered = assign_ids(matched, [parent_col, "_src_id"], ["_src_id"],
                           start=highest_id(target[table]))
     out = _typed(numbered.withColumn(out_parent, F.col("_new_parent")), table)
@@ -409,24 +449,24 @@ def _child_stage(stage, source_df, parent_col, out_parent, fields, table, target
         stage,
         {table: append_records(target[table], out)},
         out,
-        counted(classified, stage, {"selected": None, "loaded": F.col("_new_parent").isNotNull(),
-                                    "dropped": F.col("_new_parent").isNull()}),
+        counted(classified, stage, {"selected": None, "loaded": found & ~F.col("_refused"), "dropped": ~found}
+                | ({} if cfg.refusals is None else {"rejected": found & F.col("_refused")})),
+        None if cfg.refusals is None else refused,
         extra={"unnamed": source_df.filter(F.col("name").isNull()), "dropped": dropped},
     )
 
 
 def migrate_emergency_contacts(source, target, cfg: MigrationConfig) -> StageResult:
     return _child_stage(
-        "migrate_emergency_contacts", source["emergency_contacts"], "contacts", "contact_id",
-        ["name", "relationship", "number"], "emergency_contact", target,
+        "migrate_emergency_contacts", source, "emergency_contacts", "contacts", "contact_id",
+        "emergency_contact", target, cfg,
     )
 
 
 def migrate_employee_references(source, target, cfg: MigrationConfig) -> StageResult:
     return _child_stage(
-        "migrate_employee_references", source["employee_references"], "empl_id", "employee_id",
-        ["name", "job_title", "organization", "contact_number", "email", "checked"],
-        "employee_reference", target,
+        "migrate_employee_references", source, "employee_references", "empl_id", "employee_id",
+        "employee_reference", target, cfg,
     )
 
 
@@ -490,11 +530,12 @@ def migrate_employee_documents(source, target, cfg: MigrationConfig) -> StageRes
     status = (
         F.when(F.col("employee_id").isNull(), F.lit("dropped"))
         .when(F.col("_file").isNull(), F.lit("missing_file"))
+        .when(F.col("_refused"), F.lit(REFUSED))
         .otherwise(F.lit("loaded"))
     )
-    classified = classified.withColumn("_status", status)
-    good = classified.filter(F.col("_status") == "loaded").drop("_file", "_status", "_old")
-    bad = classified.filter(F.col("_status") == "missing_file")
+    classified = mark_refused(classified, "ir_attachment", "attachment_id", cfg).withColumn("_status", status)
+    good = classified.filter(F.col("_status") == "loaded").drop("_file", "_status", "_old", "_refused")
+    is_bad = F.col("_status").isin("missing_file", REFUSED)
     numbered = assign_ids(good, ["emp_id", "attachment_id"], ["attachment_id"],
                           start=highest_id(target["employee_document"]))
     content = source["filestore"].select(F.col("store_fname").alias("_file"), "content")
@@ -505,14 +546,14 @@ def migrate_employee_documents(source, target, cfg: MigrationConfig) -> StageRes
         ),
         "employee_document",
     )
-    rejects = reject_rows(bad, stage, "ir_attachment", F.col("attachment_id"), F.lit("missing_file"))
+    rejects = reject_rows(classified.filter(is_bad), stage, "ir_attachment", F.col("attachment_id"), F.col("_status"))
     return StageResult(
         stage,
         {"employee_document": append_records(target["employee_document"], out)},
         out,
         counted(classified, stage, {
             "selected": None, "loaded": F.col("_status") == "loaded",
-            "dropped": F.col("_status") == "dropped", "rejected": F.col("_status") == "missing_file",
+            "dropped": F.col("_status") == "dropped", "rejected": is_bad,
         }),
         rejects,
         extra={"pairs": classified},
@@ -547,23 +588,22 @@ def migrate_contracts(source, target, cfg: MigrationConfig) -> StageResult:
     fail = cfg.failures.get(stage)
     rows = contract_load_rows(source, target, cfg, fail)
     dropped = sel.join(rows.select(F.col("old_id").alias("id")), "id", "left_anti")
+    rows, rejects = split_refused(rows, stage, "hr_contract", "old_id", cfg)
     if cfg.resume:
         rows = _not_loaded(rows, target["hr_contract"])
     numbered = assign_ids(rows, ["old_id"], ["old_id"], start=highest_id(target["hr_contract"]),
                           keep_position="_position")
     stopped = None
-    rejects = None
     if fail is not None:
         bad_rows = numbered.filter(F.col("_error").isNotNull())
         numbered, stopped = load_until_error(numbered, "_position", F.col("_error"))
         if stopped is not None:
-            rejects = reject_rows(bad_rows.filter(F.col("_position") == F.lit(stopped)), stage,
-                                  "hr_contract", F.col("old_id"), F.col("_error"))
+            bad = bad_rows.filter(F.col("_position") == F.lit(stopped))
+            rejects = with_rejects(rejects, reject_rows(bad, stage, "hr_contract", F.col("old_id"), F.col("_error")))
     out = _typed(numbered, "hr_contract", CONTRACT_COLUMNS)
     parts = [outcome(sel, stage, "selected"), outcome(out, stage, "loaded"),
              outcome(dropped, stage, "dropped")]
-    if rejects is not None:
-        parts.append(outcome(rejects, stage, "rejected"))
+    parts += rejected(rejects, stage)
     return StageResult(
         stage,
         {"hr_contract": append_records(target["hr_contract"], out)},
@@ -592,8 +632,10 @@ def migrate_contract_attachments(source, target, cfg: MigrationConfig) -> StageR
     checked = scope.join(files, scope["store_fname"] == files["_file"], "left")
     checked = remap(checked, "res_id", contract_map(target), "reject", out_col="_new_res_id",
                     error_value="no_contract")
-    reason = F.when(F.col("_file").isNull(), F.lit("missing_file")).otherwise(F.col("error"))
-    checked = checked.withColumn("_reason", reason)
+    reason = F.when(F.col("_file").isNull(), F.lit("missing_file")).otherwise(
+        F.coalesce(F.col("error"), F.when(F.col("_refused"), F.lit(REFUSED)))
+    )
+    checked = mark_refused(checked, "ir_attachment", "attachment_id", cfg).withColumn("_reason", reason).drop("_refused")
     good = checked.filter(F.col("_reason").isNull())
     bad = checked.filter(F.col("_reason").isNotNull())
     numbered = assign_ids(good, ["res_id", "attachment_id"], ["attachment_id"],

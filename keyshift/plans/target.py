@@ -45,7 +45,7 @@ TARGET_SCHEMAS: dict[str, T.StructType] = {
     "res_partner": _schema(
         ("id", L), ("name", S), ("company_id", L), ("website", S), ("street", S), ("zip", S),
         ("city", S), ("country_id", L), ("email", S), ("phone", S),
-        ("commercial_company_name", S), ("email_normalized", S), ("phone_sanitized", S),
+        ("commercial_company_name", S), ("email_normalized", S), ("phone_sanitized", S), ("old_id", L),
     ),
     "hr_job": _schema(("id", L), ("old_id", L), ("name", S), ("company_id", L), ("active", B)),
     "hr_department": _schema(

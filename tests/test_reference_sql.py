@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from keyshift.plans import audits, exports, hierarchy, jobs, operator_jobs, runner
+from keyshift.plans import addresses, audits, exports, hierarchy, jobs, operator_jobs, rehires, runner
 from keyshift.plans import reference_sql as R
 from tests.oracle import assert_matches
 
@@ -61,8 +61,7 @@ CASES = [
 @pytest.mark.parametrize("data", ["sf01", "odd"])
 def test_job_matches_reference_sql(spark, request, data, job, sql, json_cols):
     folder = request.getfixturevalue(data)
-    n = assert_matches(job(spark, folder), sql, folder, json_cols)
-    assert n >= 0
+    assert_matches(job(spark, folder), sql, folder, json_cols)
 
 
 RUN_CASES = [
@@ -79,6 +78,9 @@ RUN_CASES = [
     (audits.attachment_file_usage, R.ATTACHMENT_FILE_USAGE_SQL, ()),
     (audits.transfer_volume_by_model, R.TRANSFER_VOLUME_BY_MODEL_SQL, ()),
     (audits.duplicate_identification_report, R.DUPLICATE_IDENTIFICATION_REPORT_SQL, ()),
+    (audits.contract_overlap_report, audits.CONTRACT_OVERLAP_REPORT_SQL, ()),
+    (rehires.merge_rehired_employees, rehires.MERGE_REHIRED_EMPLOYEES_SQL, ()),
+    (addresses.partner_address_migration, addresses.PARTNER_ADDRESS_MIGRATION_SQL, ()),
     (hierarchy.department_ancestry, R.DEPARTMENT_ANCESTRY_SQL, ()),
     (hierarchy.employee_reporting_depth, R.EMPLOYEE_REPORTING_DEPTH_SQL, ()),
     (hierarchy.department_cycle_report, R.DEPARTMENT_CYCLE_REPORT_SQL, ()),
