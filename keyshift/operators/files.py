@@ -69,6 +69,19 @@ def outside_root(key) -> "F.Column":
     return key.startswith("/") | key.rlike(r"(^|/)\.\.(/|$)")
 
 
+def leaves_root(key) -> "F.Column":
+    """True for a file key that names a place outside the file root.
+
+    It is absolute, or one of its '..' segments leads above the root; one that
+    only leads back to a folder passed before does not.
+    """
+    depth = F.aggregate(
+        F.split(key, "/"), F.lit(0),
+        lambda d, s: F.when((d < 0) | s.isin("", "."), d).when(s == "..", d - 1).otherwise(d + 1),
+    )
+    return key.startswith("/") | (depth < 0)
+
+
 def file_problems(attachments: DataFrame, files: DataFrame) -> DataFrame:
     """Attachments whose stored file cannot be carried across, with the first problem.
 

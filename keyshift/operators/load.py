@@ -124,22 +124,23 @@ def update_by_key(
 
     Patch rows matching no target row are ignored, never inserted.  Identical
     repeated patch rows count once; two different patch rows for one key fail
-    the job.  The patch is reduced per key with min/max of a struct, which
-    aggregates partially before its shuffle, and the join reuses that
-    partitioning.
+    the job.  The patch is reduced per key before its shuffle, and the join
+    reuses that partitioning.  Rows are told apart by their hashes, so each value
+    moves once, however long it is.
     """
     columns = list(columns)
     vals = F.struct(*[F.col(c) for c in columns])
+    told = F.xxhash64(*columns, *[F.isnull(c) for c in columns])
     reduced = (
         patch.groupBy(key)
-        .agg(F.min(vals).alias("_lo"), F.max(vals).alias("_hi"))
+        .agg(F.first(vals).alias("_value"), F.min(told).alias("_lo"), F.max(told).alias("_hi"))
         .select(
             F.col(key).alias("_pkey"),
             F.when(
-                ~F.col("_lo").eqNullSafe(F.col("_hi")),
+                F.col("_lo") != F.col("_hi"),
                 F.raise_error(F.concat(F.lit("conflicting patch rows for key "), F.col(key).cast("string"))),
             )
-            .otherwise(F.col("_lo"))
+            .otherwise(F.col("_value"))
             .alias("_p"),
             F.lit(True).alias("_hit"),
         )

@@ -10,11 +10,13 @@ see ``keyshift.plans.runner``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyshift.plans import stages as st
-from keyshift.plans.runner import open_run
+from keyshift.plans.runner import MigrationRun, open_run
 from keyshift.plans.target import SEED_IDS, fresh_target
 from keyshift.session import materialize
 from keyshift.sources.tables import load_source
@@ -140,3 +142,27 @@ def migrate_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
 def migrate_contract_attachments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readable attachments of migrated contracts, with wrapped base64 content."""
     return run_stage(spark, source_dir, "migrate_contract_attachments")
+
+
+# Target tables that hold files, with the column that does.
+FILE_TABLES = {"hr_employee": "image_1920", "employee_document": "document", "ir_attachment": "datas"}
+
+
+def migrate_files(
+    spark: SparkSession, source: dict[str, DataFrame], file_root: str, target_root: str | None = None
+) -> DataFrame:
+    """Migrate photos, documents and contract attachments from the folder of the file store.
+
+    ``file_root`` holds each stored file under its key, and every executor can
+    reach it.  No table of files is read.  Returns ``(target_table, id, payload)``
+    for every target row that holds a file; unreadable files are in the target's
+    reject table with their reason.
+    """
+    run = MigrationRun(spark, source, target_root, st.MigrationConfig(file_root=file_root)).run((
+        "migrate_jobs", "migrate_departments", "migrate_employees", "migrate_employee_photos",
+        "migrate_employee_documents", "migrate_contracts", "migrate_contract_attachments",
+    ))
+    return reduce(DataFrame.unionByName, [
+        run.table(t).filter(F.col(c).isNotNull()).select(F.lit(t).alias("target_table"), "id", F.col(c).alias("payload"))
+        for t, c in FILE_TABLES.items()
+    ])

@@ -60,6 +60,8 @@ from keyshift.operators.shape import (
     set_constants,
 )
 from keyshift.plans.target import CONTRACT_COLUMNS, EMPLOYEE_COLUMNS, TARGET_SCHEMAS
+from keyshift.session import materialize
+from keyshift.sources.blobs import add_contents, check_blobs
 
 REJECT_COLUMNS = ("stage", "source_table", "source_id", "reason")
 
@@ -77,7 +79,9 @@ class MigrationConfig:
     evaluated on that stage's selected source rows.  ``refusals`` names single
     records that the target refuses, as rows ``(source_table, source_id)``: each
     is reported and skipped, and later stages find it not migrated.
-    ``company_write_fails`` marks the company update as failing.  With ``resume`` the employee and
+    ``file_root`` is a folder that holds the stored files; without one, the source
+    table ``filestore`` does.  ``company_write_fails`` marks the company update as
+    failing.  With ``resume`` the employee and
     contract loads append only rows whose old id is not yet in the target,
     continuing the ids, as after a load that stopped at a failing row.
     """
@@ -96,6 +100,7 @@ class MigrationConfig:
     contract_model: str = "hr.contract"
     failures: dict[str, Column] = field(default_factory=dict)
     refusals: DataFrame | None = None
+    file_root: str | None = None
     company_write_fails: bool = False
     resume: bool = False
 
@@ -231,6 +236,28 @@ def file_keys(source: dict[str, DataFrame]) -> DataFrame:
     return source["filestore"].select(F.col("store_fname").alias("_file"))
 
 
+def with_files(rows: DataFrame, source: dict[str, DataFrame], cfg: MigrationConfig) -> DataFrame:
+    """``rows`` with ``_bytes``, the size of the file that ``store_fname`` names, and ``_unread``, why it can't be read."""
+    if cfg.file_root is None:
+        files = source["filestore"].select(F.col("store_fname").alias("_file"), F.octet_length("content").alias("_bytes"))
+        joined = rows.join(files, rows["store_fname"] == files["_file"], "left")
+        return joined.withColumn("_unread", F.when(F.col("_file").isNull(), F.lit("missing_file"))).drop("_file")
+    # Checked once: a task that runs again must not find other files than the rest of the stage did.
+    files = materialize(check_blobs(rows, cfg.file_root), "files")
+    files = files.select(F.col("store_fname").alias("_file"), F.col("size").alias("_bytes"), F.col("error").alias("_problem"))
+    reason = F.when(F.coalesce("_problem", F.lit("missing")) == "missing", F.lit("missing_file")).otherwise(F.col("_problem"))
+    joined = rows.join(files, rows["store_fname"] == files["_file"], "left")
+    return joined.withColumn("_unread", F.when(F.col("_bytes").isNull(), reason)).drop("_file", "_problem")
+
+
+def with_contents(rows: DataFrame, source: dict[str, DataFrame], cfg: MigrationConfig) -> DataFrame:
+    """``rows`` with the ``content`` of the readable file that each names."""
+    if cfg.file_root is not None:
+        return add_contents(rows, cfg.file_root)
+    files = source["filestore"].select(F.col("store_fname").alias("_file"), "content")
+    return rows.join(files, rows["store_fname"] == files["_file"]).drop("_file")
+
+
 # --------------------------------------------------------------------------- stages
 
 def migrate_company(source, target, cfg: MigrationConfig) -> StageResult:
@@ -478,31 +505,26 @@ def migrate_employee_photos(source, target, cfg: MigrationConfig) -> StageResult
         .filter(F.col("res_id").isNotNull()),
         "res_id",
     )
-    files = source["filestore"].select(F.col("store_fname").alias("_file"), "content")
-    # One photo per employee at most, so the file bytes join only those rows.
-    cand = (
-        emps.join(photos, emps["old_id"] == photos["res_id"], "left")
-        .join(files, F.col("store_fname") == F.col("_file"), "left")
-    )
+    # Photos are chosen and classified by name and size; only those that are set are read.
+    cand = emps.join(with_files(photos, source, cfg), emps["old_id"] == F.col("res_id"), "left")
     status = (
         F.when(F.col("attachment_id").isNull(), F.lit("no_attachment"))
-        .when(F.col("_file").isNull(), F.lit("missing_file"))
-        .when(F.length("content") == 0, F.lit("empty"))
-        .otherwise(F.lit("loaded"))
+        .when(F.col("_bytes") == 0, F.lit("empty"))
+        .otherwise(F.coalesce("_unread", F.lit("loaded")))
     )
     cand = cand.withColumn("_status", status)
-    loaded = F.col("_status") == "loaded"
-    patch = cand.filter(loaded).select("id", base64_line(F.col("content")).alias("image_1920"))
+    loaded, unchanged = F.col("_status") == "loaded", F.col("_status").isin("no_attachment", "empty")
+    patch = with_contents(cand.filter(loaded).select("id", "store_fname"), source, cfg).select(
+        "id", base64_line(F.col("content")).alias("image_1920")
+    )
     table = update_by_key(target["hr_employee"], patch, "id", ["image_1920"])
-    bad = cand.filter(F.col("_status") == "missing_file")
-    rejects = reject_rows(bad, stage, "ir_attachment", F.col("attachment_id"), F.lit("missing_file"))
+    rejects = reject_rows(cand.filter(~loaded & ~unchanged), stage, "ir_attachment", F.col("attachment_id"), F.col("_status"))
     return StageResult(
         stage,
         {"hr_employee": table},
         table.select("id", "old_id", "image_1920"),
         counted(cand, stage, {
-            "selected": None, "loaded": loaded, "rejected": F.col("_status") == "missing_file",
-            "unchanged": F.col("_status").isin("no_attachment", "empty"),
+            "selected": None, "loaded": loaded, "rejected": ~loaded & ~unchanged, "unchanged": unchanged,
         }),
         rejects,
         extra={"status": cand.select("id", "attachment_id", "_status")},
@@ -522,25 +544,20 @@ def migrate_employee_documents(source, target, cfg: MigrationConfig) -> StageRes
     stage = "migrate_employee_documents"
     pairs = document_pairs(source, cfg)
     emap = employee_map(target).select(F.col("old_id").alias("_old"), F.col("id").alias("employee_id"))
-    files = file_keys(source)
-    classified = (
-        pairs.join(emap, pairs["emp_id"] == emap["_old"], "left")
-        .join(files, pairs["store_fname"] == files["_file"], "left")
-    )
+    classified = with_files(pairs.join(emap, pairs["emp_id"] == emap["_old"], "left"), source, cfg)
     status = (
         F.when(F.col("employee_id").isNull(), F.lit("dropped"))
-        .when(F.col("_file").isNull(), F.lit("missing_file"))
+        .when(F.col("_unread").isNotNull(), F.col("_unread"))
         .when(F.col("_refused"), F.lit(REFUSED))
         .otherwise(F.lit("loaded"))
     )
     classified = mark_refused(classified, "ir_attachment", "attachment_id", cfg).withColumn("_status", status)
-    good = classified.filter(F.col("_status") == "loaded").drop("_file", "_status", "_old", "_refused")
-    is_bad = F.col("_status").isin("missing_file", REFUSED)
+    good = classified.filter(F.col("_status") == "loaded").drop("_status", "_old", "_refused", "_bytes", "_unread")
+    is_bad = ~F.col("_status").isin("dropped", "loaded")
     numbered = assign_ids(good, ["emp_id", "attachment_id"], ["attachment_id"],
                           start=highest_id(target["employee_document"]))
-    content = source["filestore"].select(F.col("store_fname").alias("_file"), "content")
     out = _typed(
-        numbered.join(content, numbered["store_fname"] == content["_file"]).select(
+        with_contents(numbered, source, cfg).select(
             "id", "employee_id", F.col("file_name").alias("name"),
             base64_line(F.col("content")).alias("document"),
         ),
@@ -628,21 +645,16 @@ def migrate_contract_attachments(source, target, cfg: MigrationConfig) -> StageR
     scope = contract_attachment_scope(source, cfg).select(
         F.col("id").alias("attachment_id"), "res_id", "name", "store_fname"
     )
-    files = file_keys(source)
-    checked = scope.join(files, scope["store_fname"] == files["_file"], "left")
-    checked = remap(checked, "res_id", contract_map(target), "reject", out_col="_new_res_id",
+    checked = remap(with_files(scope, source, cfg), "res_id", contract_map(target), "reject", out_col="_new_res_id",
                     error_value="no_contract")
-    reason = F.when(F.col("_file").isNull(), F.lit("missing_file")).otherwise(
-        F.coalesce(F.col("error"), F.when(F.col("_refused"), F.lit(REFUSED)))
-    )
+    reason = F.coalesce(F.col("_unread"), F.col("error"), F.when(F.col("_refused"), F.lit(REFUSED)))
     checked = mark_refused(checked, "ir_attachment", "attachment_id", cfg).withColumn("_reason", reason).drop("_refused")
     good = checked.filter(F.col("_reason").isNull())
     bad = checked.filter(F.col("_reason").isNotNull())
     numbered = assign_ids(good, ["res_id", "attachment_id"], ["attachment_id"],
                           start=highest_id(target["ir_attachment"]))
-    content = source["filestore"].select(F.col("store_fname").alias("_cfile"), "content")
     out = _typed(
-        numbered.join(content, numbered["store_fname"] == content["_cfile"]).select(
+        with_contents(numbered, source, cfg).select(
             "id", F.col("_new_res_id").alias("res_id"),
             F.lit(cfg.contract_model).alias("res_model"), "name",
             base64_mime(F.col("content")).alias("datas"),

@@ -14,7 +14,7 @@ from keyshift.plans import audits, runner
 from keyshift.plans import stages as st
 from keyshift.plans.jobs import migrate_employees, prepare
 from keyshift.plans.target import EMPLOYEE_COLUMNS, TARGET_TABLES
-from keyshift.sources.blobs import read_blobs
+from keyshift.sources.blobs import add_contents, check_blobs, read_blobs
 from keyshift.sources.ingest import check_table, ingest_source_tables
 from keyshift.sources.schemas import SOURCE_SCHEMAS
 from keyshift.sources.tables import load_source
@@ -132,8 +132,14 @@ def test_read_blobs_edge_cases(spark, scratch_dir):
         "ab/empty": (b"", None), "ab/_under": (b"u", None), "ab/.dot": (b"d", None),
         "ab/Data": (b"\x00\x01\x02", None), "ab/data": (None, "missing"),
         "../secret": (None, "outside_root"), "/etc/hostname": (None, "outside_root"),
-        "ab/../ab/Data": (None, "outside_root"),
+        "ab/../ab/Data": (b"\x00\x01\x02", None),
     }
+    found = {r.store_fname: (r.size, r.error) for r in check_blobs(df, root).collect()}
+    assert found == {k: (None if c is None else len(c), e) for k, (c, e) in got.items()}
+    readable = df.filter(F.col("store_fname").isin("ab/empty", "ab/Data")).withColumn("row", F.lit(1))
+    rows = add_contents(readable.repartition(1), root, max_batch_bytes=2).collect()
+    assert [(r.store_fname, r.row, bytes(r.content)) for r in rows] == [
+        ("ab/Data", 1, b"\x00\x01\x02"), ("ab/Data", 1, b"\x00\x01\x02"), ("ab/empty", 1, b"")]
 
 
 def test_failed_stage_keeps_earlier_snapshots(spark, sf001, scratch_dir):
