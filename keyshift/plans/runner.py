@@ -57,6 +57,9 @@ MANIFEST_SCHEMA = """
     current map<string, string>, counts array<struct<stage: string, outcome: string, rows: bigint>>,
     stopped map<string, bigint>, history array<string>"""
 
+# Tables whose rows other rows refer to by source id.
+ENTITIES = ("hr_job", "hr_department", "hr_employee", "hr_contract")
+
 # Stages whose results later stages read, for choosing what a rerun repeats.
 DEPENDENTS: dict[str, tuple[str, ...]] = {
     "migrate_jobs": ("migrate_employees", "migrate_contracts"),
@@ -168,12 +171,13 @@ class MigrationRun:
 
         An appending stage starts from its table's seed rows, replacing what
         an earlier run of it created; a resumed load keeps the rows loaded
-        before it stopped, and adds to their counts.
+        before it stopped, and adds to their counts.  With ``catch_up`` in the
+        configuration, rows loaded before keep their ids and take current values.
         """
         cfg = replace(self.cfg, resume=(resume or self.cfg.resume) and name in st.RESUMABLE)
         target = self.tables()
         appended = st.APPENDS.get(name)
-        if appended is not None and not cfg.resume:
+        if appended is not None and not cfg.resume and not cfg.catch_up:
             target[appended] = target[appended].filter(F.col("id").isin(*SEED_IDS.get(appended, ())))
         result = (stage or st.STAGES[name])(self.source, target, cfg)
         written = {t: self._write(df, t) for t, df in result.tables.items()}
@@ -304,13 +308,35 @@ def rerun_stage_idempotent(spark: SparkSession, source_dir: str) -> DataFrame:
     for t in TARGET_TABLES:
         df = run.table(t)
         distinct = (
-            F.count_distinct(F.col("old_id")) if "old_id" in df.columns and t in st.APPENDS.values() else F.lit(None)
+            F.count_distinct(F.col("old_id")) if t in ENTITIES else F.lit(None)
         ).cast("long")
         parts.append(df.agg(F.count(F.lit(1)).alias("rows"), distinct.alias("distinct_old_ids"))
                      .select(F.lit(t).alias("target_table"), "rows", "distinct_old_ids"))
     return reduce(DataFrame.unionByName, parts)
 
 
+def catch_up(run: MigrationRun, source: dict[str, DataFrame]) -> DataFrame:
+    """Bring the target of an earlier run up to date with ``source``, all tables in order.
+
+    Rows loaded before keep their ids and take current values, links and photos
+    included; others are added after them, so also the rows whose owner or
+    contract came late.  Rows that left the source stay.  Catching up again
+    changes nothing.  Returns, per target table, its rows before and after, how
+    many were added, and how many earlier ones differ now.
+    """
+    before = run.tables()
+    run.source, run.cfg = source, replace(run.cfg, catch_up=True)
+    run.run()
+    parts = []
+    for t in TARGET_TABLES:
+        rows_before = before[t].agg(F.count(F.lit(1))).scalar()
+        rows_after = run.table(t).agg(F.count(F.lit(1))).scalar()
+        parts.append(changed_rows(before[t], run.table(t)).agg(F.count_if("added").alias("added"), F.count_if(~F.col("added")).alias("changed")).select(
+            F.lit(t).alias("target_table"), rows_before.alias("rows_before"), "added", "changed", rows_after.alias("rows_after")
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # The runs of a migration that is done step by step, each with its stages.
 SEPARATE_RUNS: tuple[tuple[str, ...], ...] = (
     ("migrate_company", "migrate_company_partner", "migrate_jobs", "migrate_departments"),

@@ -81,7 +81,8 @@ class MigrationConfig:
     is reported and skipped, and later stages find it not migrated.
     ``file_root`` is a folder that holds the stored files; without one, the source
     table ``filestore`` does.  ``company_write_fails`` marks the company update as
-    failing.  With ``resume`` the employee and
+    failing.  With ``catch_up`` the loads keep the rows that the target has, under
+    their ids, and give them current values.  With ``resume`` the employee and
     contract loads append only rows whose old id is not yet in the target,
     continuing the ids, as after a load that stopped at a failing row.
     """
@@ -103,6 +104,7 @@ class MigrationConfig:
     file_root: str | None = None
     company_write_fails: bool = False
     resume: bool = False
+    catch_up: bool = False
 
 
 @dataclass
@@ -192,6 +194,34 @@ def with_rejects(some: DataFrame | None, more: DataFrame) -> DataFrame:
     return more if some is None else some.unionByName(more)
 
 
+def with_ids(rows: DataFrame, order_by: list[str], key: str, table: DataFrame, cfg: MigrationConfig, **kw) -> DataFrame:
+    """Rows numbered in load order after the table's highest id; when catching up, known ones keep their ids.
+
+    ``key`` is the source id, which the table holds as ``old_id``.
+    """
+    if not cfg.catch_up:
+        return assign_ids(rows, order_by, [key], start=highest_id(table), **kw)
+    ids = build_id_map(table).select(F.col("old_id").alias("_had"), F.col("id").alias("_had_id"))
+    known = rows.join(ids, rows[key] == ids["_had"]).withColumn("id", F.col("_had_id")).drop("_had", "_had_id")
+    late = rows.join(ids, rows[key] == ids["_had"], "left_anti")
+    return assign_ids(late, order_by, [key], start=highest_id(table), **kw).unionByName(known, allowMissingColumns=True)
+
+
+def loaded_into(table: DataFrame, rows: DataFrame, cfg: MigrationConfig) -> DataFrame:
+    """The table with ``rows`` appended; when catching up, in place of those that have their ids.
+
+    Columns that ``rows`` lacks, such as photos, keep their values.
+    """
+    if not cfg.catch_up:
+        return append_records(table, rows)
+    lacks = [c for c in table.columns if c not in rows.columns]
+    if lacks:
+        had = table.select(F.col("id").alias("_had"), *lacks)
+        rows = rows.join(had, rows["id"] == had["_had"], "left").drop("_had")
+    ids = rows.select(F.col("id").alias("_new"))
+    return append_records(table.join(ids, table["id"] == ids["_new"], "left_anti"), rows)
+
+
 def _typed(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
     schema = TARGET_SCHEMAS[table]
     names = columns or schema.fieldNames()
@@ -310,10 +340,10 @@ def migrate_jobs(source, target, cfg: MigrationConfig) -> StageResult:
         sel.select(F.col("id").alias("old_id"), "name"), {"company_id": cfg.company_id, "active": True}
     )
     rows, rejects = split_refused(rows, stage, "hr_job", "old_id", cfg)
-    out = _typed(assign_ids(rows, ["old_id"], ["old_id"], start=highest_id(target["hr_job"])), "hr_job")
+    out = _typed(with_ids(rows, ["old_id"], "old_id", target["hr_job"], cfg), "hr_job")
     return StageResult(
         stage,
-        {"hr_job": append_records(target["hr_job"], out)},
+        {"hr_job": loaded_into(target["hr_job"], out, cfg)},
         out,
         outcomes(outcome(sel, stage, "selected"), outcome(out, stage, "loaded"), *rejected(rejects, stage)),
         rejects,
@@ -328,13 +358,12 @@ def migrate_departments(source, target, cfg: MigrationConfig) -> StageResult:
         {"company_id": cfg.company_id},
     )
     rows, rejects = split_refused(rows, stage, "hr_department", "old_id", cfg)
-    numbered = assign_ids(rows, ["parent_id", "old_id"], ["old_id"],
-                          start=highest_id(target["hr_department"]))
+    numbered = with_ids(rows, ["parent_id", "old_id"], "old_id", target["hr_department"], cfg)
     # Parent and manager are set by relinking once every row exists.
     out = _typed(clear_references(numbered, ["parent_id", "manager_id"]), "hr_department")
     return StageResult(
         stage,
-        {"hr_department": append_records(target["hr_department"], out)},
+        {"hr_department": loaded_into(target["hr_department"], out, cfg)},
         out,
         outcomes(outcome(sel, stage, "selected"), outcome(out, stage, "loaded"), *rejected(rejects, stage)),
         rejects,
@@ -405,8 +434,7 @@ def migrate_employees(source, target, cfg: MigrationConfig) -> StageResult:
     rows, rejects = split_refused(rows, stage, "hr_employee", "old_id", cfg)
     if cfg.resume:
         rows = _not_loaded(rows, target["hr_employee"])
-    numbered = assign_ids(rows, EMPLOYEE_ORDER, ["old_id"], start=highest_id(target["hr_employee"]),
-                          keep_position="_position")
+    numbered = with_ids(rows, EMPLOYEE_ORDER, "old_id", target["hr_employee"], cfg, keep_position="_position")
     stopped = None
     if fail is not None:
         first_bad = numbered.filter(F.col("_error").isNotNull())
@@ -423,7 +451,7 @@ def migrate_employees(source, target, cfg: MigrationConfig) -> StageResult:
     parts += rejected(rejects, stage)
     return StageResult(
         stage,
-        {"hr_employee": append_records(target["hr_employee"], out)},
+        {"hr_employee": loaded_into(target["hr_employee"], out, cfg)},
         out,
         outcomes(*parts),
         rejects,
@@ -468,14 +496,13 @@ def _child_stage(stage, source, source_table, parent_col, out_parent, table, tar
     found = F.col("_new_parent").isNotNull()
     matched = classified.filter(found & ~F.col("_refused"))
     refused = reject_rows(classified.filter(found & F.col("_refused")), stage, source_table, F.col("_src_id"), F.lit(REFUSED))
-    numbered = assign_ids(matched, [parent_col, "_src_id"], ["_src_id"],
-                          start=highest_id(target[table]))
-    out = _typed(numbered.withColumn(out_parent, F.col("_new_parent")), table)
+    numbered = with_ids(matched, [parent_col, "_src_id"], "_src_id", target[table], cfg)
+    out = _typed(numbered.withColumns({out_parent: F.col("_new_parent"), "old_id": F.col("_src_id")}), table)
     dropped = classified.filter(F.col("_new_parent").isNull()).withColumnRenamed("_src_id", "id")
     return StageResult(
         stage,
-        {table: append_records(target[table], out)},
-        out,
+        {table: loaded_into(target[table], out, cfg)},
+        out.drop("old_id"),
         counted(classified, stage, {"selected": None, "loaded": found & ~F.col("_refused"), "dropped": ~found}
                 | ({} if cfg.refusals is None else {"rejected": found & F.col("_refused")})),
         None if cfg.refusals is None else refused,
@@ -554,20 +581,19 @@ def migrate_employee_documents(source, target, cfg: MigrationConfig) -> StageRes
     classified = mark_refused(classified, "ir_attachment", "attachment_id", cfg).withColumn("_status", status)
     good = classified.filter(F.col("_status") == "loaded").drop("_status", "_old", "_refused", "_bytes", "_unread")
     is_bad = ~F.col("_status").isin("dropped", "loaded")
-    numbered = assign_ids(good, ["emp_id", "attachment_id"], ["attachment_id"],
-                          start=highest_id(target["employee_document"]))
+    numbered = with_ids(good, ["emp_id", "attachment_id"], "attachment_id", target["employee_document"], cfg)
     out = _typed(
         with_contents(numbered, source, cfg).select(
             "id", "employee_id", F.col("file_name").alias("name"),
-            base64_line(F.col("content")).alias("document"),
+            base64_line(F.col("content")).alias("document"), F.col("attachment_id").alias("old_id"),
         ),
         "employee_document",
     )
     rejects = reject_rows(classified.filter(is_bad), stage, "ir_attachment", F.col("attachment_id"), F.col("_status"))
     return StageResult(
         stage,
-        {"employee_document": append_records(target["employee_document"], out)},
-        out,
+        {"employee_document": loaded_into(target["employee_document"], out, cfg)},
+        out.drop("old_id"),
         counted(classified, stage, {
             "selected": None, "loaded": F.col("_status") == "loaded",
             "dropped": F.col("_status") == "dropped", "rejected": is_bad,
@@ -608,8 +634,7 @@ def migrate_contracts(source, target, cfg: MigrationConfig) -> StageResult:
     rows, rejects = split_refused(rows, stage, "hr_contract", "old_id", cfg)
     if cfg.resume:
         rows = _not_loaded(rows, target["hr_contract"])
-    numbered = assign_ids(rows, ["old_id"], ["old_id"], start=highest_id(target["hr_contract"]),
-                          keep_position="_position")
+    numbered = with_ids(rows, ["old_id"], "old_id", target["hr_contract"], cfg, keep_position="_position")
     stopped = None
     if fail is not None:
         bad_rows = numbered.filter(F.col("_error").isNotNull())
@@ -623,7 +648,7 @@ def migrate_contracts(source, target, cfg: MigrationConfig) -> StageResult:
     parts += rejected(rejects, stage)
     return StageResult(
         stage,
-        {"hr_contract": append_records(target["hr_contract"], out)},
+        {"hr_contract": loaded_into(target["hr_contract"], out, cfg)},
         out,
         outcomes(*parts),
         rejects,
@@ -651,21 +676,20 @@ def migrate_contract_attachments(source, target, cfg: MigrationConfig) -> StageR
     checked = mark_refused(checked, "ir_attachment", "attachment_id", cfg).withColumn("_reason", reason).drop("_refused")
     good = checked.filter(F.col("_reason").isNull())
     bad = checked.filter(F.col("_reason").isNotNull())
-    numbered = assign_ids(good, ["res_id", "attachment_id"], ["attachment_id"],
-                          start=highest_id(target["ir_attachment"]))
+    numbered = with_ids(good, ["res_id", "attachment_id"], "attachment_id", target["ir_attachment"], cfg)
     out = _typed(
         with_contents(numbered, source, cfg).select(
             "id", F.col("_new_res_id").alias("res_id"),
             F.lit(cfg.contract_model).alias("res_model"), "name",
-            base64_mime(F.col("content")).alias("datas"),
+            base64_mime(F.col("content")).alias("datas"), F.col("attachment_id").alias("old_id"),
         ),
         "ir_attachment",
     )
     rejects = reject_rows(bad, stage, "ir_attachment", F.col("attachment_id"), F.col("_reason"))
     return StageResult(
         stage,
-        {"ir_attachment": append_records(target["ir_attachment"], out)},
-        out,
+        {"ir_attachment": loaded_into(target["ir_attachment"], out, cfg)},
+        out.drop("old_id"),
         counted(checked, stage, {"selected": None, "loaded": F.col("_reason").isNull(),
                                  "rejected": F.col("_reason").isNotNull()}),
         rejects,

@@ -54,16 +54,16 @@ TARGET_SCHEMAS: dict[str, T.StructType] = {
     ),
     "hr_employee": _schema(*EMPLOYEE_FIELDS, ("image_1920", S)),
     "emergency_contact": _schema(
-        ("id", L), ("name", S), ("relationship", S), ("number", S), ("contact_id", L),
+        ("id", L), ("name", S), ("relationship", S), ("number", S), ("contact_id", L), ("old_id", L),
     ),
     "employee_reference": _schema(
         ("id", L), ("name", S), ("job_title", S), ("organization", S), ("contact_number", S),
-        ("email", S), ("checked", B), ("employee_id", L),
+        ("email", S), ("checked", B), ("employee_id", L), ("old_id", L),
     ),
-    "employee_document": _schema(("id", L), ("employee_id", L), ("name", S), ("document", S)),
+    "employee_document": _schema(("id", L), ("employee_id", L), ("name", S), ("document", S), ("old_id", L)),
     "hr_contract": _schema(*CONTRACT_FIELDS),
     "ir_attachment": _schema(
-        ("id", L), ("res_id", L), ("res_model", S), ("name", S), ("datas", S),
+        ("id", L), ("res_id", L), ("res_model", S), ("name", S), ("datas", S), ("old_id", L),
     ),
 }
 

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from keyshift.sources.schemas import KEYS, SOURCE_SCHEMAS, SOURCE_TABLES
 
 
+# Extracts whose columns were checked, by application: opening a source again reads no footers.
+_checked: set[tuple[str, str]] = set()
+
+
 def conform(df: DataFrame, table: str, columns: Iterable[str] | None = None) -> DataFrame:
     """Select the declared columns of ``table`` from ``df``, cast to their declared types.
 
@@ -54,10 +58,14 @@ def scan_source(
     """Read one Parquet extract ``{root}/{table}.parquet`` with its declared schema.
 
     A declared column that the files lack is an error, as is one whose stored
-    type cannot be read as the declared one.
+    type cannot be read as the declared one.  Each extract is checked once per
+    application.
     """
     path = f"{root.rstrip('/')}/{table}.parquet"
-    conform(spark.read.parquet(path), table)
+    told = spark.sparkContext.applicationId, path
+    if told not in _checked:
+        conform(spark.read.parquet(path), table)
+        _checked.add(told)
     df = spark.read.schema(SOURCE_SCHEMAS[table]).parquet(path)
     if columns is not None:
         df = df.select(*columns)

@@ -127,7 +127,7 @@ def stream_contract_attachments(
     arriving later load (or are reported) once.  Returns (loaded, reported).
     """
     cfg = cfg or st.MigrationConfig()
-    out_schema = _schema_copy(TARGET_SCHEMAS["ir_attachment"]).add("attachment_id", "long")
+    out_schema = _schema_copy(TARGET_SCHEMAS["ir_attachment"])
     contracts = filter_company(source["hr_contract"], cfg.company_id).select(F.col("id").alias("_contract"))
     files = source["filestore"].select(F.col("store_fname").alias("_file"))
     content = source["filestore"].select(F.col("store_fname").alias("_cfile"), "content")
@@ -139,7 +139,7 @@ def stream_contract_attachments(
             F.col("id").alias("attachment_id"), "res_id", "name", "store_fname"
         )
         seen = _earlier(spark, sink, _schema_copy(out_schema), batch_id).select(
-            F.col("attachment_id").alias("_seen"))
+            F.col("old_id").alias("_seen"))
         seen = seen.unionByName(
             _earlier(spark, rejects, _schema_copy(REJECT_SCHEMA), batch_id).select(
                 F.col("source_id").alias("_seen"))
@@ -159,7 +159,7 @@ def stream_contract_attachments(
                               start=_highest(earlier, target["ir_attachment"]))
         out = numbered.join(content, numbered["store_fname"] == content["_cfile"]).select(
             "id", F.col("_new_res_id").alias("res_id"), F.lit(cfg.contract_model).alias("res_model"),
-            "name", base64_mime(F.col("content")).alias("datas"), "attachment_id",
+            "name", base64_mime(F.col("content")).alias("datas"), F.col("attachment_id").alias("old_id"),
         )
         out.select(*[F.col(f.name).cast(f.dataType) for f in out_schema.fields]).write.mode(
             "overwrite").parquet(f"{sink}/batch={batch_id}")

@@ -130,3 +130,29 @@ def test_merging_clears_links_to_oneself_alone(spark, sf001):
     links = {r.id: (r.parent_id, r.coach_id) for r in led}
     assert links[3] == (None, None) and links[6] == (None, None)
     assert links[4] == (4, 3) and links[8] == (3, 8)
+
+
+def test_catching_up_keeps_ids_and_adds_what_came_late(spark, sf001, once):
+    source = load_source(spark, sf001)
+    # Made up for the test: an earlier extract lacks every third employee and contract, and has other names and numbers.
+    early = dict(source)
+    for t in ("hr_employee", "hr_contract", "ir_attachment", "hr_job"):
+        early[t] = source[t].filter("id % 3 > 0").withColumn("name", F.concat("name", F.lit("?")))
+    early["emergency_contacts"] = source["emergency_contacts"].withColumn("number", F.lit("1"))
+    run = runner.MigrationRun(spark, early).run()
+
+    def ids_of(table):
+        return {r.old_id: r.id for r in run.table(table).filter("old_id is not null").select("id", "old_id").collect()}
+
+    before = {t: ids_of(t) for t in st.APPENDS.values()}
+    rows = {r.target_table: r for r in runner.catch_up(run, source).collect()}
+    full = {r.target_table: r.rows for r in once.sizes().collect()}
+    for t, r in rows.items():
+        assert r.rows_after == r.rows_before + r.added == full[t], t
+    assert rows["hr_job"].changed == rows["hr_job"].rows_before and rows["emergency_contact"].changed and rows["ir_attachment"].added
+    for t, ids in before.items():
+        now = ids_of(t)
+        assert ids.items() <= now.items() and len(set(now.values())) == len(now), t
+        assert min({now[k] for k in now.keys() - ids.keys()}, default=1e9) > max(ids.values(), default=0), t
+    assert migration_differences(source, run.tables()).filter("column_name != 'image_1920'").collect() == []
+    assert all(r.added == r.changed == 0 for r in runner.catch_up(run, source).collect())
