@@ -9,15 +9,20 @@ from functools import lru_cache
 from pathlib import Path
 from unicodedata import is_normalized
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 # Words that a worker learns before it forgets those not seen since as many words ago.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 # Longer words are encoded each time, so that a few huge ones can't fill the memory.
 REMEMBERED_BYTES = 64
 # Text whose unknown words are encoded in one call.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 4 << 20
+# Words of letters that are encoded as one text.
+JOINED_WORDS = 100
 
 
 class WordEncoder:
@@ -34,7 +39,10 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.letters = Tokenizer(self.tokenizer.model)
-        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix, ids = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(ids.values()) + 1, bool)
+        self.ends[[i for token, i in ids.items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -52,34 +60,52 @@ class WordEncoder:
                 whole.add(end)
             else:
                 whole.add(word)
-        for tokenizer, new in ((self.tokenizer, whole), (self.letters, letters)):
-            new = [w for w in new if w not in self.known]
-            found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(new, found, strict=True))
+        self._learn_letters([w for w in letters if w not in self.known])
+        new = [w for w in whole if w not in self.known]
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+        self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(new, found, strict=True))
         self.known.update((word, self.known[core] + self.known[end]) for word, core, end in parts)
 
+    def _learn_letters(self, new: list[bytes]) -> None:
+        """Encode many words as one text; the ids that end a word tell them apart."""
+        joined = [b" ".join(new[i : i + JOINED_WORDS]).decode() for i in range(0, len(new), JOINED_WORDS)]
+        found = self.letters.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.array([i for x in found for i in x.ids], "<u4")
+        cuts = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+        held = ids.tobytes()
+        self.known.update((w, held[a:b]) for w, a, b in zip(new, [0, *cuts], cuts, strict=False))
+        if len(cuts) != len(new):
+            raise ValueError("the tokenizer doesn't end every word with a token of its own")
+
     def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
         """All ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        held: list[list[bytes]] = []
+        held: list[bytes] = []
         size = 0
         for text in texts:
-            held.append(text.split() if text else [])
-            size += len(text or b"")
+            held.append(text or b"")
+            size += len(held[-1])
             if size >= CHUNK_BYTES:
-                yield from self._encode_words(held)
+                yield from self._encode_chunk(held)
                 held, size = [], 0
-        yield from self._encode_words(held)
+        yield from self._encode_chunk(held)
 
-    def _encode_words(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+    def _encode_chunk(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Number the distinct words of some texts, look up each once, and put their ids in place."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known, self.older = {}, self.known
-        new = set().union(*texts).difference(self.known)
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        every = coded.dictionary.view(pa.binary()).to_pylist()
+        new = {w for w in every if w not in self.known}
         seen = new.intersection(self.older)
         self.known.update((word, self.older[word]) for word in seen)
         new -= seen
         self._learn(new)
-        for words in texts:
-            yield b"".join(map(self.known.__getitem__, words))
+        ids = pa.array(map(self.known.__getitem__, every), pa.binary(), size=len(every)).take(coded.indices)
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, "i4")[words.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        for first, end in zip(ends, ends[1:], strict=False):
+            yield data[first:end].to_pybytes() if end > first else b""
         for word in new:
             if len(word) > REMEMBERED_BYTES:
                 del self.known[word]
