@@ -26,7 +26,7 @@ ROUNDS, EPOCHS = 2, 40
 # A view labels documents for the other from this chance on.
 SURE = 0.95
 FEATURES = 1 << 12
-SYMBOLS = [bytes([c]) for c in b"#$%&*+/<=>@[]^_{|}~0123456789"]
+SYMBOLS = b"#$%&*+/<=>@[]^_{|}~0123456789"
 
 
 def features(lang: str | None, source: str | None, size: int | None) -> list[int]:
@@ -54,18 +54,19 @@ class Model:
     def logits(self, text: bytes | None, lang: str | None, source: str | None, size: int | None) -> tuple[float, ...]:
         own = toxicity.words(text)
         distinct = len(set(own)) / len(own) if own else 0.0
-        symbols = sum(text.count(c) for c in SYMBOLS) / len(text) if text else 0.0
-        chance = min(max(self.words.score(text), 1e-6), 1 - 1e-6)
+        symbols = 1 - len(text.translate(None, SYMBOLS)) / len(text) if text else 0.0
+        chance = min(max(self.words.chance(own), 1e-6), 1 - 1e-6)
         return math.log(chance / (1 - chance)), float(self.pages[features(lang, source, size)].sum()), distinct, symbols, 1.0
 
     def score(self, *row) -> float:
         return 0.5 + 0.5 * math.tanh(float(np.dot(self.mix, self.logits(*row))) / 2)
 
 
-def surest(free: DataFrame, by_text: toxicity.Model, by_page: np.ndarray) -> list[Row]:
-    """Of all documents, a bounded sample of those that a view is sure of.
+def surest(named: DataFrame, told: DataFrame, by_text: toxicity.Model, by_page: np.ndarray) -> list[Row]:
+    """Of all documents that aren't ``told``, a bounded sample of those that a view is sure of.
 
     ``label`` is 0 or 1 where the text view says so, and 2 or 3 for the page view.
+    Texts are read where they lie; only what the views say of them is shuffled.
     """
 
     @F.arrow_udf("array<int>")
@@ -76,9 +77,9 @@ def surest(free: DataFrame, by_text: toxicity.Model, by_page: np.ndarray) -> lis
             found.append([2 * view + (chance >= SURE) for view, chance in enumerate(chances) if not 1 - SURE < chance < SURE])
         return pa.array(found, pa.list_(pa.int32()))
 
-    told = toxicity.sizes(free, sure("text", "lang", "source", F.col("n_chars").cast("long")).alias("labels"))
-    told = materialize(told.select("doc_id", "version", "bytes", F.explode("labels").alias("label")), "sure")
-    return toxicity.sample(free, told, [TAUGHT_BYTES] * 4)
+    said = materialize(toxicity.sizes(named, sure("text", "lang", "source", F.col("n_chars").cast("long")).alias("labels")), "sure")
+    free = said.where(F.size("labels") > 0).join(told, "doc_id", "left_anti")
+    return toxicity.sample(named, free.select("doc_id", "version", "bytes", F.explode("labels").alias("label")), [TAUGHT_BYTES] * 4)
 
 
 def co_train(docs: DataFrame, labels: DataFrame) -> Model:
@@ -87,7 +88,8 @@ def co_train(docs: DataFrame, labels: DataFrame) -> Model:
     They are fitted on bounded samples, in the order of a hash, but each round
     scores every unlabelled document.  Null labels are left out, and of labels
     that contradict each other, the lower one holds.  Without labels of both
-    classes, every document gets the score 0.5.
+    classes, as in an empty table, every document gets the score 0.5.  Other
+    columns are ignored.
     """
     told = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
     named = toxicity.versions(docs.select("doc_id", "text", "lang", "source", "n_chars").where("doc_id is not null"))
@@ -96,7 +98,6 @@ def co_train(docs: DataFrame, labels: DataFrame) -> Model:
     kept, own = rows[3::4], [(r, r.label) for i, r in enumerate(rows) if i % 4 != 3]
     if {r.label for r in kept} != {0, 1} or {label for _, label in own} != {0, 1}:
         return Model(toxicity.Model(np.zeros(toxicity.BUCKETS, "f4"), 0.0), np.zeros(FEATURES), np.zeros(5))
-    free = named.join(told, "doc_id", "left_anti")
     for_text, for_page = own, own
     for turn in range(ROUNDS + 1):
         by_text = toxicity.fit([(r.text or "").encode() for r, _ in for_text], np.array([label for _, label in for_text]), EPOCHS)
@@ -105,7 +106,7 @@ def co_train(docs: DataFrame, labels: DataFrame) -> Model:
             pages[i, features(r.lang, r.source, r.n_chars)] = 1
         by_page = logistic(pages, np.array([label for _, label in for_page]))
         if turn < ROUNDS:
-            found = surest(free, by_text, by_page)
+            found = surest(named, told, by_text, by_page)
             for_text = own + [(r, r.label - 2) for r in found if r.label >= 2]
             for_page = own + [(r, r.label) for r in found if r.label < 2]
     model = Model(by_text, by_page, np.ones(5))
@@ -116,7 +117,7 @@ def co_train(docs: DataFrame, labels: DataFrame) -> Model:
 
 
 def score(docs: DataFrame, model: Model) -> Column:
-    """How likely each document is a good one; nulls are values like others."""
+    """How likely each document is a good one; nulls are values like others, and other columns are ignored."""
 
     @F.arrow_udf("double")
     def run(text: pa.Array, lang: pa.Array, source: pa.Array, size: pa.Array) -> pa.Array:

@@ -36,9 +36,13 @@ REMEMBERED_WORDS = 500_000
 
 def parts(word: bytes) -> list[int]:
     """Buckets of the word and of its character n-grams, the ends marked."""
-    text = f"<{word.decode('utf-8', 'replace')}>"
-    grams = {text[i : i + n] for n in GRAMS for i in range(len(text) - n + 1)} | {text}
-    return [zlib.crc32(g.encode()) % BUCKETS for g in sorted(grams)]
+    text = b"<%b>" % word
+    if text.isascii():
+        grams = {text[i : i + n] for n in GRAMS for i in range(len(text) - n + 1)} | {text}
+    else:
+        chars = text.decode("utf-8", "replace")
+        grams = {chars[i : i + n].encode() for n in GRAMS for i in range(len(chars) - n + 1)} | {chars.encode()}
+    return [zlib.crc32(g) % BUCKETS for g in sorted(grams)]
 
 
 def bags(texts: Iterable[bytes | None]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
@@ -80,7 +84,10 @@ class Model(dict):
 
     def score(self, text: bytes | None) -> float:
         """How likely the text is toxic, from 0 to 1."""
-        own = words(text)
+        return self.chance(words(text))
+
+    def chance(self, own: list[bytes]) -> float:
+        """The same for a text's words."""
         total = self.offset + (sum(map(self.__getitem__, own)) / len(own) if own else 0)
         return 0.5 + 0.5 * math.tanh(total / 2)
 
