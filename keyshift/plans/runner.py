@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from keyshift.plans import stages as st
 from keyshift.plans.compare import changed_rows
 from keyshift.plans.target import SEED_IDS, TARGET_SCHEMAS, TARGET_TABLES, fresh_target
-from keyshift.session import checkpoint_dir
+from keyshift.session import new_folder
 from keyshift.sources.tables import load_source
 
 REJECT_SCHEMA = T.StructType([
@@ -75,7 +75,7 @@ DEPENDENTS: dict[str, tuple[str, ...]] = {
 
 def default_target_root(spark: SparkSession) -> str:
     """A fresh folder for a target, under the cluster's shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/keyshift-targets/{uuid.uuid4().hex}"
+    return new_folder(spark, "targets")
 
 
 class MigrationRun:

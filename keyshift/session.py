@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def new_folder(spark: SparkSession, kind: str) -> str:
+    """The name of a folder nobody uses yet, under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/keyshift-{kind}/{uuid.uuid4().hex}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
@@ -57,10 +63,8 @@ def materialize(df, label: str = "stage"):
     from the start of the iteration.  The shuffle files behind it are removed as
     soon as it is written.
     """
-    import uuid
-
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/keyshift-{label}/{uuid.uuid4().hex}"
+    path = new_folder(spark, label)
     before = spark.conf.get(SHUFFLE_CLEANUP, None)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
