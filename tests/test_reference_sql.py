@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from keyshift.plans import addresses, audits, exports, hierarchy, jobs, operator_jobs, rehires, runner
+from keyshift.plans import addresses, archive, audits, exports, hierarchy, jobs, operator_jobs, payroll, rehires, runner
 from keyshift.plans import reference_sql as R
 from tests.oracle import assert_matches
 
@@ -81,6 +81,8 @@ RUN_CASES = [
     (audits.contract_overlap_report, audits.CONTRACT_OVERLAP_REPORT_SQL, ()),
     (rehires.merge_rehired_employees, rehires.MERGE_REHIRED_EMPLOYEES_SQL, ()),
     (addresses.partner_address_migration, addresses.PARTNER_ADDRESS_MIGRATION_SQL, ()),
+    (archive.archive_left_behind, archive.ARCHIVE_LEFT_BEHIND_SQL, ()),
+    (payroll.payroll_control_totals, payroll.PAYROLL_CONTROL_TOTALS_SQL, ()),
     (hierarchy.department_ancestry, R.DEPARTMENT_ANCESTRY_SQL, ()),
     (hierarchy.employee_reporting_depth, R.EMPLOYEE_REPORTING_DEPTH_SQL, ()),
     (hierarchy.department_cycle_report, R.DEPARTMENT_CYCLE_REPORT_SQL, ()),
