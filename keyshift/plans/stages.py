@@ -4,8 +4,9 @@ A stage takes the source tables, the current target tables and a
 ``MigrationConfig``, and returns a ``StageResult``: the new content of every
 target table it writes, the rows it created or updated (its *output*), the
 rows it reported instead of loading (*rejects*) and its outcome counts.
-Nothing is collected: every stage is a lazy plan except where a new id needs
-the highest id already present, or a stage must fail before writing.
+Nothing is collected.  Child rows and attachments are classified once and
+written to the checkpoint folder, without file contents; the stage's tables,
+rejects and counts are lazy plans over what was written.
 
 Stages, in dependency order:
 
@@ -493,6 +494,7 @@ def _child_stage(stage, source, source_table, parent_col, out_parent, table, tar
     named = require_not_null(source_df, ["name"]).withColumnRenamed("id", "_src_id")
     emap = employee_map(target).select(F.col("old_id").alias("_old"), F.col("id").alias("_new_parent"))
     classified = mark_refused(named.join(emap, named[parent_col] == emap["_old"], "left"), source_table, "_src_id", cfg)
+    classified = materialize(classified, "classified")
     found = F.col("_new_parent").isNotNull()
     matched = classified.filter(found & ~F.col("_refused"))
     refused = reject_rows(classified.filter(found & F.col("_refused")), stage, source_table, F.col("_src_id"), F.lit(REFUSED))
@@ -539,7 +541,7 @@ def migrate_employee_photos(source, target, cfg: MigrationConfig) -> StageResult
         .when(F.col("_bytes") == 0, F.lit("empty"))
         .otherwise(F.coalesce("_unread", F.lit("loaded")))
     )
-    cand = cand.withColumn("_status", status)
+    cand = materialize(cand.withColumn("_status", status), "classified")
     loaded, unchanged = F.col("_status") == "loaded", F.col("_status").isin("no_attachment", "empty")
     patch = with_contents(cand.filter(loaded).select("id", "store_fname"), source, cfg).select(
         "id", base64_line(F.col("content")).alias("image_1920")
@@ -579,6 +581,7 @@ def migrate_employee_documents(source, target, cfg: MigrationConfig) -> StageRes
         .otherwise(F.lit("loaded"))
     )
     classified = mark_refused(classified, "ir_attachment", "attachment_id", cfg).withColumn("_status", status)
+    classified = materialize(classified, "classified")
     good = classified.filter(F.col("_status") == "loaded").drop("_status", "_old", "_refused", "_bytes", "_unread")
     is_bad = ~F.col("_status").isin("dropped", "loaded")
     numbered = with_ids(good, ["emp_id", "attachment_id"], "attachment_id", target["employee_document"], cfg)
@@ -673,7 +676,8 @@ def migrate_contract_attachments(source, target, cfg: MigrationConfig) -> StageR
     checked = remap(with_files(scope, source, cfg), "res_id", contract_map(target), "reject", out_col="_new_res_id",
                     error_value="no_contract")
     reason = F.coalesce(F.col("_unread"), F.col("error"), F.when(F.col("_refused"), F.lit(REFUSED)))
-    checked = mark_refused(checked, "ir_attachment", "attachment_id", cfg).withColumn("_reason", reason).drop("_refused")
+    checked = mark_refused(checked, "ir_attachment", "attachment_id", cfg).withColumn("_reason", reason)
+    checked = materialize(checked.drop("_refused", "_bytes"), "classified")
     good = checked.filter(F.col("_reason").isNull())
     bad = checked.filter(F.col("_reason").isNotNull())
     numbered = with_ids(good, ["res_id", "attachment_id"], "attachment_id", target["ir_attachment"], cfg)
