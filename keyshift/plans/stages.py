@@ -633,7 +633,8 @@ def migrate_contracts(source, target, cfg: MigrationConfig) -> StageResult:
     sel = filter_company(source["hr_contract"], cfg.company_id)
     fail = cfg.failures.get(stage)
     rows = contract_load_rows(source, target, cfg, fail)
-    dropped = sel.join(rows.select(F.col("old_id").alias("id")), "id", "left_anti")
+    people = employee_map(target)
+    dropped = sel.join(people, sel["employee_id"] == people["old_id"], "left_anti")
     rows, rejects = split_refused(rows, stage, "hr_contract", "old_id", cfg)
     if cfg.resume:
         rows = _not_loaded(rows, target["hr_contract"])
