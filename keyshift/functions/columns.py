@@ -64,12 +64,19 @@ def round_to_int(col: Column, dtype: T.DataType, what: str = "value") -> Column:
 
 def base64_line(content: Column) -> Column:
     """Standard base64 of a binary column as one line (no line breaks); '' for empty."""
-    return F.regexp_replace(F.base64(content), "[\\r\\n]", "")
+    return F.replace(F.base64(content), F.lit("\r\n"), F.lit(""))
 
 
 def base64_mime(content: Column) -> Column:
     """Base64 split into lines of 76 characters, each ended by a line feed; '' for empty."""
-    return F.regexp_replace(base64_line(content), "(.{1,76})", "$1\n")
+    text = F.base64(content)
+    # Spark breaks lines after 76 characters itself, unless a setting says otherwise.
+    unbroken = (F.length(text) > 76) & ~F.contains(text, F.lit("\r\n"))
+    return (
+        F.when(F.octet_length(content) == 0, text)
+        .when(unbroken, F.regexp_replace(text, "(.{1,76})", "$1\n"))
+        .otherwise(F.concat(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\n")))
+    )
 
 
 def base64_length(nbytes: Column) -> Column:
