@@ -203,8 +203,9 @@ def with_ids(rows: DataFrame, order_by: list[str], key: str, table: DataFrame, c
     if not cfg.catch_up:
         return assign_ids(rows, order_by, [key], start=highest_id(table), **kw)
     ids = build_id_map(table).select(F.col("old_id").alias("_had"), F.col("id").alias("_had_id"))
-    known = rows.join(ids, rows[key] == ids["_had"]).withColumn("id", F.col("_had_id")).drop("_had", "_had_id")
-    late = rows.join(ids, rows[key] == ids["_had"], "left_anti")
+    found = materialize(rows.join(ids, rows[key] == ids["_had"], "left"), "known")
+    known = found.filter("_had is not null").withColumn("id", F.col("_had_id")).drop("_had", "_had_id")
+    late = found.filter("_had is null").drop("_had", "_had_id")
     return assign_ids(late, order_by, [key], start=highest_id(table), **kw).unionByName(known, allowMissingColumns=True)
 
 
