@@ -34,6 +34,7 @@ from keyshift.operators.shape import filter_attachments, filter_company
 from keyshift.plans import stages as st
 from keyshift.plans.target import TARGET_SCHEMAS
 from keyshift.plans.runner import REJECT_SCHEMA
+from keyshift.session import materialize
 from keyshift.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -149,7 +150,8 @@ def stream_contract_attachments(
         checked = remap(checked, "res_id", contract_ids, "reject", out_col="_new_res_id",
                         error_value="no_contract")
         reason = F.when(F.col("_file").isNull(), F.lit("missing_file")).otherwise(F.col("error"))
-        checked = checked.withColumn("_reason", reason)
+        # Classified once for both folders and the numbering.
+        checked = materialize(checked.withColumn("_reason", reason), "classified")
         bad = checked.filter(F.col("_reason").isNotNull())
         st.reject_rows(bad, "migrate_contract_attachments", "ir_attachment", F.col("attachment_id"),
                        F.col("_reason")).write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}")
