@@ -96,6 +96,8 @@ class MigrationRun:
         self.source = source
         self.cfg = cfg or st.MigrationConfig()
         self.seeds = fresh_target(spark)
+        # Rows that a table restarts from when its load runs again.
+        self.seed_ids = dict(SEED_IDS)
         self.version = 0
         self.current: dict[str, str] = {}
         self.counts: dict[str, dict[str, int]] = {}
@@ -178,7 +180,7 @@ class MigrationRun:
         target = self.tables()
         appended = st.APPENDS.get(name)
         if appended is not None and not cfg.resume and not cfg.catch_up:
-            target[appended] = target[appended].filter(F.col("id").isin(*SEED_IDS.get(appended, ())))
+            target[appended] = target[appended].filter(F.col("id").isin(*self.seed_ids.get(appended, ())))
         result = (stage or st.STAGES[name])(self.source, target, cfg)
         written = {t: self._write(df, t) for t, df in result.tables.items()}
         if result.rejects is not None or name in self.history and "rejects" in self.current:

@@ -216,3 +216,13 @@ def test_validation_replay_flags_only_loaded_rows(spark, odd):
     bad_mail = {r.old_id for r in out.filter(F.col("rule") == "bad_work_email").collect()}
     rows = {r.old_id: r.work_email for r in migrate_employees(spark, odd).collect()}
     assert all(" at " in rows[i] or "@" not in rows[i] or rows[i] != rows[i].strip() for i in bad_mail)
+
+
+def test_a_load_numbers_its_rows_after_those_it_starts_from(spark, sf001):
+    run = runner.open_run(spark, sf001)
+    run.seeds["hr_job"] = run.seeds["hr_job"].unionByName(spark.createDataFrame([(70,)], "id long"), allowMissingColumns=True)
+    run.seed_ids["hr_job"] = (70,)
+    for _ in range(2):
+        run.run_stage("migrate_jobs")
+        ids = sorted(r.id for r in run.table("hr_job").collect())
+        assert len(ids) > 1 and ids == list(range(70, 70 + len(ids)))
