@@ -51,8 +51,8 @@ class Model:
     def __init__(self, words: toxicity.Model, pages: np.ndarray, mix: np.ndarray):
         self.words, self.pages, self.mix = words, pages, mix
 
-    def logits(self, text: bytes | None, lang: str | None, source: str | None, size: int | None) -> tuple[float, ...]:
-        own = toxicity.words(text)
+    def logits(self, own: list[bytes], text: bytes | None, lang: str | None, source: str | None, size: int | None) -> tuple[float, ...]:
+        """What each view and measure says of a text, of which ``own`` are the words."""
         distinct = len(set(own)) / len(own) if own else 0.0
         symbols = 1 - len(text.translate(None, SYMBOLS)) / len(text) if text else 0.0
         chance = min(max(self.words.chance(own), 1e-6), 1 - 1e-6)
@@ -72,8 +72,8 @@ def surest(named: DataFrame, told: DataFrame, by_text: toxicity.Model, by_page:
     @F.arrow_udf("array<int>")
     def sure(text: pa.Array, lang: pa.Array, source: pa.Array, size: pa.Array) -> pa.Array:
         found = []
-        for body, *page in zip(text.cast(pa.binary()).to_pylist(), lang.to_pylist(), source.to_pylist(), size.to_pylist(), strict=True):
-            chances = by_text.score(body), 0.5 + 0.5 * math.tanh(by_page[features(*page)].sum() / 2)
+        for own, *page in zip(by_text.split(text.cast(pa.binary()).to_pylist()), lang.to_pylist(), source.to_pylist(), size.to_pylist(), strict=True):
+            chances = by_text.chance(own), 0.5 + 0.5 * math.tanh(by_page[features(*page)].sum() / 2)
             found.append([2 * view + (chance >= SURE) for view, chance in enumerate(chances) if not 1 - SURE < chance < SURE])
         return pa.array(found, pa.list_(pa.int32()))
 
@@ -110,7 +110,8 @@ def co_train(docs: DataFrame, labels: DataFrame) -> Model:
             for_text = own + [(r, r.label - 2) for r in found if r.label >= 2]
             for_page = own + [(r, r.label) for r in found if r.label < 2]
     model = Model(by_text, by_page, np.ones(5))
-    held = np.array([model.logits((r.text or "").encode(), r.lang, r.source, r.n_chars) for r in kept])
+    bodies = [(r.text or "").encode() for r in kept]
+    held = np.array([model.logits(own, body, r.lang, r.source, r.n_chars) for own, body, r in zip(by_text.split(bodies), bodies, kept, strict=True)])
     scale = np.maximum(1e-6, np.abs(held).max(0))
     model.mix = logistic(held / scale, np.array([r.label for r in kept])) / scale
     return model
@@ -121,6 +122,7 @@ def score(docs: DataFrame, model: Model) -> Column:
 
     @F.arrow_udf("double")
     def run(text: pa.Array, lang: pa.Array, source: pa.Array, size: pa.Array) -> pa.Array:
-        return pa.array(map(model.score, text.cast(pa.binary()).to_pylist(), lang.to_pylist(), source.to_pylist(), size.to_pylist()), pa.float64())
+        bodies = text.cast(pa.binary()).to_pylist()
+        return pa.array(map(model.score, model.words.split(bodies), bodies, lang.to_pylist(), source.to_pylist(), size.to_pylist()), pa.float64())
 
     return run(docs["text"], docs["lang"], docs["source"], docs["n_chars"].cast("long"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ CLASS_WEIGHTS = np.array([0.5, 0.5])
 MIN_TEXTS, DECAY = 10, 3e-5
 # Words whose scores a worker keeps.
 REMEMBERED_WORDS = 500_000
+# Text whose new words are scored together.
+HELD_BYTES = 1 << 20
 
 
 def parts(word: bytes) -> list[int]:
@@ -45,6 +47,54 @@ def parts(word: bytes) -> list[int]:
     return [zlib.crc32(g) % BUCKETS for g in sorted(grams)]
 
 
+# What one more byte makes of a CRC32.
+STEPS = np.array([zlib.crc32(bytes([b ^ 0xFF])) ^ 0xFF000000 for b in range(256)], "u4")
+
+
+def means(buckets: np.ndarray, found: list[bytes]) -> list[float]:
+    """The mean over each word's ``parts``, for many words at once."""
+    marked = [b"<%b>" % w for w in found]
+    joined = b"".join(marked)
+    text, ends = np.frombuffer(joined + b" ", "u1"), np.cumsum(list(map(len, marked)))
+    inner = text & 0xC0 == 0x80
+    place = np.flatnonzero(~inner[:-1])
+    last = np.searchsorted(place, ends)
+    size = np.diff(last, prepend=0)
+    owner = np.repeat(np.arange(len(size)), size)
+    left = last[owner] - np.arange(len(place))
+    # The whole word is a part of its own, unless it is as short as its n-grams.
+    whole = size > GRAMS[-1]
+    count = whole.astype("i8")
+    total = np.where(whole, buckets[np.fromiter(map(zlib.crc32, marked), "u4", len(marked)) % BUCKETS], 0).astype("f8")
+    # N-grams start at every character, and grow by one at a time.
+    crc = np.full(len(place), 0xFFFFFFFF, "u4")
+    for n in range(1, GRAMS[-1] + 1):
+        if n == 1 or n > GRAMS[0]:
+            keep = left >= max(n, GRAMS[0])
+            place, owner, left, crc = place[keep], owner[keep], left[keep], crc[keep]
+        crc = STEPS[(crc ^ text[place]) & 0xFF] ^ crc >> 8
+        place = place + 1
+        at = np.flatnonzero(inner[place])
+        while len(at):
+            crc[at] = STEPS[(crc[at] ^ text[place[at]]) & 0xFF] ^ crc[at] >> 8
+            place[at] += 1
+            at = at[inner[place[at]]]
+        if n >= GRAMS[0]:
+            # One that a word repeats counts once.
+            gram = np.sort(owner << 32 | ~crc)
+            gram = gram[np.append(True, gram[1:] != gram[:-1])[: len(gram)]]
+            total += np.bincount(gram >> 32, buckets[gram % BUCKETS], len(size))
+            count += np.bincount(gram >> 32, minlength=len(size))
+    mean = (total / np.maximum(1, count)).tolist()
+    try:
+        joined.decode()
+    except UnicodeDecodeError:  # broken characters are taken singly
+        for i, word in enumerate(found):
+            if not word.isascii():
+                mean[i] = float(buckets[parts(word)].mean(dtype="f8"))
+    return mean
+
+
 def bags(texts: Iterable[bytes | None]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
     """All distinct words, and for each word of each text: text, word and share of the text."""
     known: dict[bytes, int] = {}
@@ -76,12 +126,35 @@ class Model(dict):
         return Model, (self.buckets, self.offset)
 
     def __missing__(self, word: bytes) -> float:
-        score = float(self.buckets[parts(word)].mean())
+        score = float(self.buckets[parts(word)].mean(dtype="f8"))
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         self[word] = score
         return score
 
+    def split(self, texts: Iterable[bytes | None]) -> Iterator[list[bytes]]:
+        """The words of each text, after new ones were scored, those of many texts at once."""
+        held, size = [], 0
+        for text in texts:
+            held.append(words(text))
+            size += len(text or b"")
+            if size >= HELD_BYTES:
+                self.learn(held)
+                yield from held
+                held, size = [], 0
+        self.learn(held)
+        yield from held
+
+    def learn(self, held: list[list[bytes]]) -> None:
+        """Score the words of these texts that aren't known."""
+        found = set().union(*held)
+        new = [w for w in found if w not in self]
+        if len(self) + len(new) > REMEMBERED_WORDS:
+            self.clear()
+            new = list(found)
+        if new:
+            self.update(zip(new, means(self.buckets, new), strict=True))
+
     def score(self, text: bytes | None) -> float:
         """How likely the text is toxic, from 0 to 1."""
         return self.chance(words(text))
@@ -182,6 +255,6 @@ def score(text: Column, model: Model) -> Column:
 
     @F.arrow_udf("double")
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array(map(model.score, texts.cast(pa.binary()).to_pylist()), pa.float64())
+        return pa.array(map(model.chance, model.split(texts.cast(pa.binary()).to_pylist())), pa.float64())
 
     return run(text)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from keyshift.llm import quality, toxicity
@@ -59,3 +60,15 @@ def test_copies_of_a_row_are_fitted_once(spark, monkeypatch, kind):
     monkeypatch.setattr(toxicity, "fit", lambda texts, *rest: seen.append(texts) or fit(texts, *rest))
     (toxicity.train if kind == "toxic" else quality.co_train)(docs, labels)
     assert seen and all(len(texts) == len(set(texts)) for texts in seen)
+
+
+def test_words_scored_together_get_the_mean_of_their_parts():
+    buckets = np.random.default_rng(3).normal(size=toxicity.BUCKETS).astype("f4")
+    whole = [b"a", b"at", b"cat", b"cats", b"banana", b"aaaaaa", "größe".encode(), "é".encode(), "日本語の言葉".encode(), "a😀b😀c".encode(), b"unseen", b"x" * 400]
+    # The second list has bytes that are no characters, made up for the test.
+    for found in (whole, [*whole, b"\xff\xfe", b"\x80ab\xc3"]):
+        expected = [buckets[toxicity.parts(w)].mean(dtype="f8") for w in found]
+        assert np.allclose(toxicity.means(buckets, found), expected, rtol=1e-12, atol=1e-12)
+    model = toxicity.Model(buckets, 0.5)
+    texts = [b"cat banana", None, b"", b"unseen cat cat"] * 3
+    assert list(model.split(texts)) == [toxicity.words(t) for t in texts] and set(model) == {b"cat", b"banana", b"unseen"}
