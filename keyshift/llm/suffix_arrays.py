@@ -4,67 +4,53 @@ from __future__ import annotations
 
 import numpy as np
 
-BITS = 21
-# Longest text that a suffix array is built for.
-LONGEST = (1 << BITS) - 2
+# Bytes that are compared at once when suffixes are sorted.
+STEP = 100
 
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes of a byte array in their order, by Larsson-Sadakane refinement.
+def windows(text: np.ndarray, kind: str) -> np.ndarray:
+    """What lies at each place of a text and at its end, read as this type; zeros follow the text."""
+    size = np.dtype(kind).itemsize
+    return np.ndarray((len(text) + 1,), kind, np.append(text, np.zeros(size, "u1")).tobytes(), strides=(1,))
 
-    Suffixes are sorted by their first four bytes.  Then each group of equal ones
-    is sorted by the rank of what follows, which doubles the bytes compared, and
-    suffixes that stand alone are left where they are.  Ranks and starts are
-    packed into one integer, so that each pass is a plain sort.
+
+def suffix_array(text: np.ndarray, starts: np.ndarray | None = None, depth: int | None = None) -> np.ndarray:
+    """The order of a byte array's suffixes.
+
+    Of all suffixes, or sparsely of those at ``starts``, whose indices are then
+    returned.  Suffixes with the same first bytes are sorted by those that
+    follow, until each stands alone or ``depth`` bytes were compared.
     """
-    n, low = len(text), (1 << BITS) - 1
-    if n > LONGEST:
-        raise ValueError(f"a text of {n} bytes is too long for one suffix array")
-    padded = np.append(text.astype("u8") + np.uint64(1), np.zeros(4, "u8"))
-    places, order = np.arange(n), np.zeros(n, "i8")
-    rank = np.zeros(n + 1, "u8")  # 0 is the end of the text, which sorts first
-    key = padded[:n]
-    for i in range(1, 4):
-        key = key << np.uint64(9) | padded[i : n + i]
-    key, span = key << np.uint64(BITS) | places.astype("u8"), 4
-    while len(places):
-        key.sort()
-        start = (key & np.uint64(low)).astype("i8")
-        group = key >> np.uint64(BITS)
-        new = np.append(True, group[1:] != group[:-1])
-        order[places] = start
-        rank[start] = np.maximum.accumulate(np.where(new, places, 0)) + 1
-        places = places[~(new & np.append(new[1:], True))]
-        start = order[places]
-        key = rank[start] << np.uint64(2 * BITS) | rank[np.minimum(start + span, n)] << np.uint64(BITS) | start.astype("u8")
-        span *= 2
+    n = len(text)
+    starts, depth = np.arange(n) if starts is None else starts, n if depth is None else depth
+    ahead, order, group = windows(text, f"S{STEP}"), np.arange(len(starts)), np.zeros(len(starts), "i8")
+    places = order.copy()
+    for done in range(0, depth, STEP):
+        at = np.minimum(starts[order[places]] + done, n)
+        # A text that ends comes before one that goes on with zeros.
+        string, left = ahead[at], np.minimum(n - at, STEP)
+        by = np.lexsort((left, string, group[places]))
+        order[places], string, left, old = order[places][by], string[by], left[by], group[places][by]
+        new = np.append(True, (old[1:] != old[:-1]) | (string[1:] != string[:-1]) | (left[1:] != left[:-1]))[: len(by)]
+        group[places] = np.maximum.accumulate(np.where(new, places, 0))
+        places = places[~(new & np.append(new[1:], True)[: len(by)])]
+        if not len(places):
+            break
     return order
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Length of the common prefix of each suffix and the one before it, in their order.
+def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Length of the common prefix of each suffix and the one before it, ``depth`` at most.
 
-    By Kasai's rule: one byte further into the text, a suffix shares at most one
-    byte less with its neighbour.  Where the bytes before both are equal it shares
-    exactly one less, so only the other places are compared, eight bytes at a time.
+    ``order`` has the suffixes' starts in their order.  Eight bytes are compared at a time.
     """
-    n = len(text)
-    if not n:
-        return np.zeros(0, "i8")
-    before = np.full(n, -1)
-    before[order[1:]] = order[:-1]
-    place = np.arange(n)
-    follows = (before > 0) & (place > 0)
-    follows[follows] = text[place[follows] - 1] == text[before[follows] - 1]
-    eight = np.ndarray((n + 8,), "<u8", np.append(text, np.zeros(16, "u1")).tobytes(), strides=(1,))
-    shared = np.zeros(n, "i8")
-    left = np.flatnonzero(~follows & (before >= 0))
-    while len(left):
-        a, b = left + shared[left], before[left] + shared[left]
+    n, eight = len(text), windows(text, "<u8")
+    shared, left = np.zeros(len(order), "i8"), np.arange(1, len(order))
+    for _ in range(0, n if depth is None else depth, 8):
+        a, b = order[left] + shared[left], order[left - 1] + shared[left]
         differ = eight[np.minimum(a, n)] ^ eight[np.minimum(b, n)]
         more = sum((differ & np.uint64((1 << 8 * i) - 1) == 0).astype("i8") for i in range(1, 8)) + (differ == 0)
         more = np.minimum(more, n - np.maximum(a, b))
         shared[left] += more
         left = left[more == 8]
-    source = np.maximum.accumulate(np.where(follows, 0, place))
-    return (shared[source] - (place - source))[order]
+    return shared if depth is None else np.minimum(shared, depth)

@@ -9,6 +9,7 @@ import pytest
 
 from keyshift.llm import suffix_dedup
 from keyshift.llm.suffix_arrays import common_prefixes, suffix_array
+from keyshift.session import materialize
 
 
 @pytest.mark.parametrize("text", [b"", b"a", b"banana", b"a" * 300, b"ab\0" * 50 + b"\0\0\0", bytes(random.Random(1).choices(b"ab", k=2000)), random.Random(2).randbytes(3000) * 2])
@@ -67,3 +68,20 @@ def test_repeated_and_missing_ids(spark):
     found = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, len(r.kept)) for r in found) == [(0, 300), (5, 190), (5, 190), (7, 0), (7, 0)]
     assert suffix_dedup.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_only_text_with_copies_is_compared(spark, monkeypatch):
+    written = []
+
+    def noted(df, label):
+        written.append(materialize(df, label))
+        return written[-1]
+
+    monkeypatch.setattr(suffix_dedup, "materialize", noted)
+    rnd = random.Random(6)
+    # Made up for the test: long texts, two of which share 300 letters.
+    docs = ["".join(rnd.choices("abcdefghij ", k=2000)) for _ in range(100)]
+    docs[70] = docs[70][:900] + "<" + docs[3][500:800] + ">" + docs[70][900:]
+    found = suffix_dedup.remove_repeats(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"))
+    assert [(r.doc_id, r.n_bytes - len(r.kept)) for r in found.collect() if r.spans] == [(70, 300)]
+    assert {r.key for r in written[0].where("not settled").select("key").distinct().collect()} <= {3, 70}
