@@ -40,6 +40,8 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 NO_ID = -(1 << 63)
 # Pieces around an anchor, and bits of the hash of each.
 SIDES, SIDE_BITS = 4, 15
+# Texts that a task cuts before it passes them on.
+CUT_TEXTS = 500
 # Runs of one anchor that a task compares at once; of more, all go on.
 HELD_RUNS = 1 << 20
 
@@ -238,7 +240,11 @@ def shard(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
     bounds = np.frombuffer(offsets, "i4")[rows.column(5).offset :][: n + 1].astype("i8")
     data = data[bounds[0] : bounds[-1]].to_pybytes()
     text, first, size = np.frombuffer(data, "u1"), bounds[:-1] - bounds[0], np.diff(bounds)
-    order = np.lexsort((start + lead, version, key))
+    middle = start + lead
+    order = np.lexsort((middle, version, key))
+    # A document that comes twice has the same runs twice.
+    fresh = np.ones(n, bool)
+    fresh[order[1:]] = np.logical_or.reduce([x[order[1:]] != x[order[:-1]] for x in (key, version, middle)])
     rank = np.empty(n, "i8")
     rank[order] = np.arange(n)
     onward, back = (Neighbours(*x, length) for x in ((text, first + lead), (text[::-1], len(text) - first - lead)))
@@ -247,7 +253,7 @@ def shard(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
     later, passed = np.zeros((window + 2, n), bool), []
     edge = (anchor == anchor[0]) | (anchor == anchor[-1])
     for before in range(window):
-        own = np.flatnonzero((before <= lead) & (before >= lead - size + length))
+        own = np.flatnonzero(fresh & (before <= lead) & (before >= lead - size + length))
         # Equal strings have the same text on both sides of the anchor.
         string = np.sort((back.groups(before)[own] << bits | onward.groups(length - before)[own]) << bits | rank[own])
         found, string = order[string & (1 << bits) - 1], string >> bits
@@ -264,8 +270,7 @@ def shard(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
     at = (first + lead)[single] - before
     strings = [None] * len(owner) + [data[i : i + length] for i in at.tolist()]
     owner, low, high = np.append(owner, single), np.append(low, before), np.append(high - 1, before)
-    middle = (start + lead)[owner]
-    columns = [key[owner], version[owner], middle - high, middle - low + length]
+    columns = [key[owner], version[owner], middle[owner] - high, middle[owner] - low + length]
     return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(strings, pa.binary())], ["key", "version", "start", "end", "string"])
 
 
@@ -308,7 +313,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, carry: Sequence[str] = ()
     spans = repeated_spans(texts.drop("carried"), length).groupBy("key", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (x.slice(i, CUT_TEXTS) for x in batches for i in range(0, x.num_rows, CUT_TEXTS)):
             joined, kept = [], []
             for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 whole: list[dict] = []

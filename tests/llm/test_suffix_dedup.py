@@ -85,3 +85,11 @@ def test_only_text_with_copies_is_compared(spark, monkeypatch):
     found = suffix_dedup.remove_repeats(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"))
     assert [(r.doc_id, r.n_bytes - len(r.kept)) for r in found.collect() if r.spans] == [(70, 300)]
     assert {r.key for r in written[0].where("not settled").select("key").distinct().collect()} <= {3, 70}
+
+
+def test_repeated_rows_that_share_text(spark):
+    # Made up for the test: rows that come twice, and a later one with part of their text.
+    first, other = "".join(map(str, range(100, 500))), "".join(map(str, range(500, 900)))
+    rows = [(1, first), (1, first), (2, other[:300] + first[400:900] + other[300:])] * 2
+    found = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id, r.n_bytes - len(r.kept)) for r in found) == [(1, 0)] * 4 + [(2, 500)] * 2
