@@ -125,7 +125,7 @@ def marked(docs: DataFrame, passages: Passages) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, counts, size, first = [], [], 0, 0
-            for i, text in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
+            for i, text in enumerate(x.as_py() for x in batch.column(1).cast(pa.binary())):
                 own = words(text)
                 found.append(hashed(own))
                 counts.append(len(own))

@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
             return pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in out], FIELDS)
 
         for batch in batches:
-            found = encoder(tokenizer).encode(batch.column(1).cast(pa.binary()).to_pylist())
+            found = encoder(tokenizer).encode(x.as_py() for x in batch.column(1).cast(pa.binary()))
             for name, ids in zip(batch.column(0).to_pylist(), found, strict=True):
                 names.append(name)
                 texts.append(ids + end)

@@ -51,7 +51,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(x, shingle) for x in batch.column(1).cast(pa.binary()).to_pylist()]
+            found = [fingerprint(x.as_py(), shingle) for x in batch.column(1).cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.array(found, "u8").view("i8"))], ["doc_id", "fingerprint"])
 
     return docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(run, "doc_id long, fingerprint long")

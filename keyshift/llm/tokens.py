@@ -23,6 +23,15 @@ REMEMBERED_BYTES = 64
 CHUNK_BYTES = 4 << 20
 # Words of letters that are encoded as one text.
 JOINED_WORDS = 100
+# Texts in one call of the tokenizer, whose results take far more memory than their ids.
+CALL_TEXTS = 50
+
+
+def each_encoded(tokenizer: Tokenizer, texts: list[str], at_once: int = CALL_TEXTS) -> Iterator[bytes]:
+    """The ids of each text, so many of them in one call."""
+    for i in range(0, len(texts), at_once):
+        for found in tokenizer.encode_batch_fast(texts[i : i + at_once], add_special_tokens=False):
+            yield array("I", found.ids).tobytes()
 
 
 class WordEncoder:
@@ -62,17 +71,15 @@ class WordEncoder:
                 whole.add(word)
         self._learn_letters([w for w in letters if w not in self.known])
         new = [w for w in whole if w not in self.known]
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(new, found, strict=True))
+        found = each_encoded(self.tokenizer, [w.decode("utf-8", "replace") for w in new], CALL_TEXTS * JOINED_WORDS)
+        self.known.update(zip(new, found, strict=True))
         self.known.update((word, self.known[core] + self.known[end]) for word, core, end in parts)
 
     def _learn_letters(self, new: list[bytes]) -> None:
         """Encode many words as one text; the ids that end a word tell them apart."""
         joined = [b" ".join(new[i : i + JOINED_WORDS]).decode() for i in range(0, len(new), JOINED_WORDS)]
-        found = self.letters.encode_batch_fast(joined, add_special_tokens=False)
-        ids = np.array([i for x in found for i in x.ids], "<u4")
-        cuts = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
-        held = ids.tobytes()
+        held = b"".join(each_encoded(self.letters, joined))
+        cuts = (4 * (np.flatnonzero(self.ends[np.frombuffer(held, "<u4")]) + 1)).tolist()
         self.known.update((w, held[a:b]) for w, a, b in zip(new, [0, *cuts], cuts, strict=False))
         if len(cuts) != len(new):
             raise ValueError("the tokenizer doesn't end every word with a token of its own")

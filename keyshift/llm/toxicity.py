@@ -255,6 +255,6 @@ def score(text: Column, model: Model) -> Column:
 
     @F.arrow_udf("double")
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array(map(model.chance, model.split(texts.cast(pa.binary()).to_pylist())), pa.float64())
+        return pa.array(map(model.chance, model.split(x.as_py() for x in texts.cast(pa.binary()))), pa.float64())
 
     return run(text)

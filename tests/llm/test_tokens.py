@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from keyshift.llm import packing, records
+from keyshift.llm import packing, records, tokens
 from keyshift.llm.tokens import WordEncoder, read_tokenizer
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -93,3 +94,17 @@ def test_damage_is_noticed():
         with pytest.raises(ValueError, match="damaged"):
             records.unframe(record[:at] + bytes([record[at] ^ 1]) + record[at + 1 :], 0)
     assert records.masked(b"") == records.MASK_DELTA and zlib.crc32(b"") == 0
+
+
+def test_few_texts_in_one_call():
+    class Counted:
+        sizes = []
+
+        def encode_batch_fast(self, texts, add_special_tokens):
+            self.sizes.append(len(texts))
+            return [SimpleNamespace(ids=[len(t), 7]) for t in texts]
+
+    texts = ["a" * i for i in range(120)]
+    found = [np.frombuffer(x, "<u4").tolist() for x in tokens.each_encoded(Counted(), texts, 50)]
+    assert found == [[i, 7] for i in range(120)]
+    assert Counted.sizes == [50, 50, 20]
